@@ -21,7 +21,8 @@ def distinct_keys(requests: DataFrame, key: str = "customer_id") -> DataFrame:
 
 def lookup_subscribers(subscribers: DataFrame, requests: DataFrame, key: str = "customer_id") -> DataFrame:
     """Stored rows whose key equals a requested key exactly; one row per matched key."""
-    return subscribers.join(distinct_keys(requests, key), "customer_id", "left_semi")
+    matched = subscribers.join(distinct_keys(requests, key), "customer_id", "left_semi")
+    return matched.select(subscribers.columns)
 
 
 def customer_segment_lookup(subscribers: DataFrame, requests: DataFrame, key: str = "customer_id") -> DataFrame:
