@@ -81,14 +81,18 @@ def write_version(df: DataFrame, location: str, version: int | None = None) -> i
     return version
 
 
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty frame with the given schema, planned in the JVM (no Python data)."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def create_subscribers_table(spark: SparkSession, location: str) -> DataFrame:
     """Create the subscribers table with its fixed schema unless a version exists.
 
     An existing table is left untouched and returned as it is.
     """
     if not committed_versions(spark, location):
-        empty = spark.createDataFrame([], SUBSCRIBERS_SCHEMA)
-        write_version(empty, location, 0)
+        write_version(empty_frame(spark, SUBSCRIBERS_SCHEMA), location, 0)
     return read_version(spark, location)
 
 

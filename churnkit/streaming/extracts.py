@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from churnkit.operators.conform import conform_extract, reject_extract_rows
 from churnkit.operators.load import as_new_subscribers, insert_if_absent
 from churnkit.sources.schema import RAW_COLUMNS, SUBSCRIBERS_SCHEMA
-from churnkit.sources.tables import SUCCESS_MARKER, read_version
+from churnkit.sources.tables import SUCCESS_MARKER, empty_frame, read_version
 
 # Landing files carry the raw text cells and where and when each row came from.
 EXTRACT_STREAM_SCHEMA = T.StructType(
@@ -71,7 +71,7 @@ def _batches(spark: SparkSession, location: str, below: int | None = None) -> li
 def read_parts(spark: SparkSession, location: str, schema: T.StructType, below: int | None = None) -> DataFrame:
     paths = _batches(spark, location, below)
     if not paths:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
