@@ -229,7 +229,12 @@ class SubscriberFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Defa
         assembler = VectorAssembler(inputCols=internal, outputCol=self.getOrDefault(self.outputCol))
         return assembler.transform(wide).drop(*internal)
 
-    def feature_frame(self, dataset: DataFrame) -> DataFrame:
-        """The named feature columns themselves, one row per input row."""
+    def feature_frame(self, dataset: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """The named feature columns themselves, one row per input row.
+
+        ``keep`` names input columns carried along after the features.
+        """
         base = numeric_base(dataset)
-        return base.select("customer_id", *[expr.alias(name) for name, expr in self.feature_columns()])
+        return base.select(
+            "customer_id", *[expr.alias(name) for name, expr in self.feature_columns()], *(keep or [])
+        )

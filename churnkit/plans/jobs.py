@@ -99,6 +99,49 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     return encoders.standard_scale(new_rows, fitted)
 
 
+def churn_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn model's named inputs per subscriber (encoder fitted on all rows) and the label."""
+    from churnkit.functions.features import churn_label
+
+    subscribers = _t(spark, folder, "subscribers")
+    encoder = encoders.SubscriberFeatures(kind="churn").fit(subscribers)
+    return encoder.feature_frame(subscribers.withColumn("churn_label", churn_label("churn")), keep=["churn_label"])
+
+
+def clv_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The value model's named inputs per subscriber and its target, billing to date."""
+    from churnkit.functions.features import missing_as_zero
+
+    subscribers = _t(spark, folder, "subscribers")
+    encoder = encoders.SubscriberFeatures(kind="clv").fit(subscribers)
+    base = subscribers.withColumn("_target", missing_as_zero("total_charges"))
+    return encoder.feature_frame(base, keep=["_target"]).withColumnRenamed("_target", "target")
+
+
+def file_safe_names(names: list[str]) -> list[str]:
+    """Column names unique without regard to case (file sinks compare names that way).
+
+    A name whose lower-case form was already used gets ``__<n>`` appended;
+    levels that differ only in case, such as 'Yes' and 'yes', stay apart.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(name if seen[key] == 1 else f"{name}__{seen[key]}")
+    return out
+
+
+def export_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the churn feature matrix as headed CSV without the key, and read it back."""
+    matrix = churn_feature_matrix(spark, folder).drop("customer_id")
+    matrix = matrix.toDF(*file_safe_names(matrix.columns))
+    location = fresh_location(spark, "features-csv")
+    matrix.write.option("header", True).csv(location)
+    return spark.read.schema(matrix.schema).option("header", True).csv(location)
+
+
 def segment_points(spark: SparkSession, folder: str) -> DataFrame:
     return features.segment_points(_t(spark, folder, "subscribers"))
 

@@ -1,4 +1,4 @@
-SELECT file_name, row_no,
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY row_no) AS INTEGER) AS row_no,
        nullif(customerid, '') AS customerid,
        nullif(gender, '') AS gender,
        nullif(senior_citizen, '') AS senior_citizen,
