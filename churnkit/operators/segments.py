@@ -38,21 +38,50 @@ def read_centres(centres: DataFrame, id_col: str, features: list[str]) -> list[t
     return sorted((int(r[id_col]), [float(r[f]) for f in features]) for r in rows)
 
 
+def squared_distance(features: list[str], coords: list[float]) -> Column:
+    d = None
+    for f, c in zip(features, coords):
+        diff = F.col(f) - F.lit(c)
+        d = diff * diff if d is None else d + diff * diff
+    return d
+
+
+def nearest_of(distances: list[str], numbers: list[int]) -> Column:
+    """Number of the smallest of the named distance columns, ties to the lower number; NULL if any is NULL."""
+    best = F.least(*[F.col(d) for d in distances]) if len(distances) > 1 else F.col(distances[0])
+    order = sorted(zip(numbers, distances))
+    choice = None
+    for number, d in order:
+        hit = F.col(d) == best
+        choice = F.when(hit, F.lit(number)) if choice is None else choice.when(hit, F.lit(number))
+    missing = None
+    for d in distances:
+        m = F.col(d).isNull()
+        missing = m if missing is None else missing | m
+    return F.when(~missing, choice).cast("int")
+
+
+def with_nearest(df: DataFrame, features: list[str], centres: list[tuple[int, list[float]]], out: str, tag: str = "") -> DataFrame:
+    """``df`` with ``out``: the nearest centre's number.
+
+    Each distance is computed once into its own column, and the choice reads
+    those columns, so the projections stay small enough for whole-stage codegen.
+    """
+    names = [f"_dist{tag}_{n}" for n, _ in centres]
+    measured = df.select("*", *[squared_distance(features, c).alias(name) for name, (_, c) in zip(names, centres)])
+    chosen = measured.select("*", nearest_of(names, [n for n, _ in centres]).alias(out))
+    return chosen.drop(*names)
+
+
 def nearest_centre(features: list[str], centres: list[tuple[int, list[float]]]) -> Column:
-    """Number of the nearest centre by Euclidean distance, ties to the lower number.
+    """Number of the nearest centre by Euclidean distance as one expression, ties to the lower number.
 
-    NULL when any feature is NULL.
+    NULL when any feature is NULL.  Prefer ``with_nearest`` on large frames.
     """
-    dists = []
-    for _, coords in centres:
-        d = None
-        for f, c in zip(features, coords):
-            term = (F.col(f) - F.lit(c)) * (F.col(f) - F.lit(c))
-            d = term if d is None else d + term
-        dists.append(d)
+    dists = [squared_distance(features, c) for _, c in centres]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     choice = None
-    for (number, _), d in zip(centres, dists):
+    for (number, _), d in sorted(zip(centres, dists), key=lambda p: p[0][0]):
         choice = F.when(d == best, F.lit(number)) if choice is None else choice.when(d == best, F.lit(number))
     missing = None
     for f in features:
@@ -65,10 +94,11 @@ def assign_segments(subscribers: DataFrame, centroids: DataFrame) -> DataFrame:
     """customer_id, nearest segment number and its 'Segment n' label."""
     points, _ = standardised(cluster_features(subscribers), CLUSTER_FEATURES)
     centres = read_centres(centroids, "segment", CLUSTER_FEATURES)
-    segment = nearest_centre(CLUSTER_FEATURES, centres)
-    return points.select(
+    assigned = with_nearest(points, CLUSTER_FEATURES, centres, "segment")
+    segment = F.col("segment")
+    return assigned.select(
         "customer_id",
-        segment.alias("segment"),
+        segment,
         F.when(segment.isNotNull(), F.concat(F.lit("Segment "), segment.cast("string"))).alias("segment_label"),
     )
 
@@ -94,9 +124,12 @@ def lloyd(
     previous = None
     current = centres
     for iteration in range(1, max_iter + 1):
-        now = nearest_centre(features, current)
-        before = nearest_centre(features, previous) if previous else F.lit(-1)
-        assigned = usable.select(*features, now.alias("_now"), (now != before).alias("_moved"))
+        assigned = with_nearest(usable, features, current, "_now", "n")
+        if previous:
+            assigned = with_nearest(assigned, features, previous, "_before", "b")
+        else:
+            assigned = assigned.withColumn("_before", F.lit(-1))
+        assigned = assigned.withColumn("_moved", F.col("_now") != F.col("_before"))
         stats = assigned.groupBy("_now").agg(
             F.count(F.lit(1)).alias("_n"),
             F.count_if("_moved").alias("_moved"),
@@ -148,7 +181,8 @@ def label_with_centres(subscribers: DataFrame, fitted: dict, centres: list[tuple
         for f in CLUSTER_FEATURES
     }
     tmp = subscribers.withColumns({f"_s_{f}": scaled[f] for f in CLUSTER_FEATURES})
-    seg = nearest_centre([f"_s_{f}" for f in CLUSTER_FEATURES], centres)
+    tmp = with_nearest(tmp, [f"_s_{f}" for f in CLUSTER_FEATURES], centres, "_seg")
+    seg = F.col("_seg")
     label = F.when(seg.isNotNull(), F.concat(F.lit("Segment "), seg.cast("string")))
     return tmp.withColumn("segment", F.coalesce(label, F.col("segment"))).select(subscribers.columns)
 

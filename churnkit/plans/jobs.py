@@ -447,9 +447,7 @@ def kmeans_from_centroids(spark: SparkSession, folder: str) -> DataFrame:
     points = points.persist()
     start = segments.read_centres(_t(spark, folder, "segment_centroids"), "segment", features.CLUSTER_FEATURES)
     final, _ = segments.lloyd(points, features.CLUSTER_FEATURES, start)
-    return points.select(
-        "customer_id", segments.nearest_centre(features.CLUSTER_FEATURES, final).alias("segment")
-    )
+    return segments.with_nearest(points, features.CLUSTER_FEATURES, final, "segment").select("customer_id", "segment")
 
 
 def train_segments(spark: SparkSession, folder: str) -> DataFrame:

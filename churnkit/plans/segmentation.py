@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.features import CLUSTER_FEATURES, cluster_features
 from churnkit.operators.rfm import kmeans_clusters
-from churnkit.operators.segments import label_with_centres, nearest_centre
+from churnkit.operators.segments import label_with_centres, with_nearest
 
 
 class SegmentModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -43,8 +43,8 @@ class SegmentModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             for f in CLUSTER_FEATURES
         }
         tmp = base.withColumns({f"_s_{f}": e for f, e in scaled.items()})
-        seg = nearest_centre([f"_s_{f}" for f in CLUSTER_FEATURES], self.centre_list())
-        return tmp.withColumn("segment", seg).drop(*[f"_s_{f}" for f in CLUSTER_FEATURES])
+        tmp = with_nearest(tmp, [f"_s_{f}" for f in CLUSTER_FEATURES], self.centre_list(), "segment")
+        return tmp.drop(*[f"_s_{f}" for f in CLUSTER_FEATURES])
 
     def label_subscribers(self, subscribers: DataFrame) -> DataFrame:
         """Subscribers with 'Segment n' written into segment where it is defined."""
