@@ -37,10 +37,24 @@ def stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select("customer_id")
 
 
-def insert_if_absent(conformed: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per key not yet stored: the first to arrive (received_at, file_name, row_no)."""
+def insert_if_absent(conformed: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = None) -> DataFrame:
+    """One row per key not yet stored: the first to arrive (received_at, file_name, row_no).
+
+    By default the incoming keys are anti-joined with the stored keys and Spark
+    picks the join.  A small incoming batch against a huge table (a stream's
+    micro-batch) can pass ``broadcast_keys_below``: when the batch has fewer
+    distinct keys than that, they are counted, broadcast, and used to pick the
+    stored keys they hit with one scan and no shuffle of the stored table;
+    above the limit the default join is used.
+    """
     cols = [c for c in CONFORMED_ORDER if c in conformed.columns]
     first = keep_by_order(conformed.select(*cols), keys=["customer_id"], order=FIRST_ARRIVAL, pick="min")
+    if broadcast_keys_below is not None:
+        first = first.persist()
+        incoming = first.select("customer_id")
+        if incoming.count() < broadcast_keys_below:
+            hits = stored_keys(stored).join(F.broadcast(incoming), "customer_id", "left_semi")
+            return first.join(hits, "customer_id", "left_anti").select(*cols)
     return first.join(stored_keys(stored), "customer_id", "left_anti").select(*cols)
 
 

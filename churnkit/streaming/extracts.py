@@ -90,12 +90,15 @@ def stream_extracts(
     churn_model: PipelineModel | None = None,
     max_files_per_trigger: int = 1,
     stop_after_batches: int | None = None,
+    broadcast_keys_below: int = 1_000_000,
 ) -> DataFrame:
     """Run the ingest stream over every file in ``landing`` and return the resulting table.
 
     Progress lives in ``<output_location>/checkpoint``; calling again continues
     where the last run stopped.  ``stop_after_batches`` ends a run early (used
-    to show that a restart neither loses nor repeats rows).
+    to show that a restart neither loses nor repeats rows).  A batch with fewer
+    distinct keys than ``broadcast_keys_below`` looks its keys up in the table
+    by broadcasting them instead of shuffling the table's keys.
     """
     inserts = f"{output_location}/inserts"
     quarantine = f"{output_location}/quarantine"
@@ -106,7 +109,7 @@ def stream_extracts(
         stored = current_table(session, base_location, inserts, below=batch_id)
         rejects = reject_extract_rows(batch)
         rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        new_rows = insert_if_absent(conform_extract(batch), stored)
+        new_rows = insert_if_absent(conform_extract(batch), stored, broadcast_keys_below)
         accounts = as_new_subscribers(new_rows, None)
         target = f"{inserts}/batch={batch_id}"
         accounts.write.mode("overwrite").parquet(target)

@@ -195,3 +195,13 @@ def test_given_workbooks_parse(spark, small):
     assert rows.count() == expected
     assert rows.groupBy("file_name", "row_no").count().where("count > 1").count() == 0
     assert issubclass(UnreadableWorkbookError, ValueError)
+
+
+def test_broadcast_key_lookup_matches_join(spark, small):
+    extract = read_table(spark, small, "subscriber_extract")
+    stored = read_table(spark, small, "subscribers")
+    conformed = conform_extract(extract)
+    joined = sorted(r["customer_id"] for r in insert_if_absent(conformed, stored).collect())
+    looked_up = sorted(r["customer_id"] for r in insert_if_absent(conformed, stored, broadcast_keys_below=10**6).collect())
+    above_limit = sorted(r["customer_id"] for r in insert_if_absent(conformed, stored, broadcast_keys_below=1).collect())
+    assert joined == looked_up == above_limit
