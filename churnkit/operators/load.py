@@ -64,13 +64,22 @@ def duplicate_new_keys(conformed: DataFrame, stored: DataFrame) -> DataFrame:
     return counts.where(F.col("rows") >= 2).join(stored_keys(stored), "customer_id", "left_anti")
 
 
-def stable_id(key) -> F.Column:
-    """A surrogate id from the key's hash, so inserts need no global sequence."""
-    return F.xxhash64(key)
+def next_id(stored: DataFrame) -> int:
+    """One more than the largest stored id (1 for an empty table); one small aggregate."""
+    top = stored.agg(F.max("id").alias("top")).first()["top"]
+    return 1 if top is None else int(top) + 1
 
 
-def as_new_subscribers(new_rows: DataFrame, load_time: F.Column | dt.datetime | None) -> DataFrame:
-    """Conformed new rows shaped as subscriber rows stamped with the load time."""
+def as_new_subscribers(
+    new_rows: DataFrame, load_time: F.Column | dt.datetime | None, first_id: int = 1
+) -> DataFrame:
+    """Conformed new rows shaped as subscriber rows stamped with the load time.
+
+    Ids start at ``first_id`` and add Spark's monotonically increasing id
+    (partition index in the high bits, row position in the low bits), so they
+    are unique without a global sequence or a single-task numbering; gaps are
+    expected.  ``load_time=None`` stamps each row with its own received_at.
+    """
     if load_time is None:
         created = F.col("received_at")
     elif isinstance(load_time, dt.datetime):
@@ -78,7 +87,7 @@ def as_new_subscribers(new_rows: DataFrame, load_time: F.Column | dt.datetime |
     else:
         created = load_time
     filled = new_rows.select(
-        stable_id(F.col("customer_id")).alias("id"),
+        (F.lit(first_id).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
         *[F.col(c) for c in new_rows.columns if c in SUBSCRIBER_COLUMNS and c != "customer_id"],
         F.col("customer_id"),
         created.cast("timestamp_ntz").alias("created_at"),
@@ -108,7 +117,7 @@ def append_new_accounts(
         clash = duplicate_new_keys(conformed, stored).limit(1).collect()
         if clash:
             raise DuplicateNewKeyError(f"new account key {clash[0]['customer_id']!r} arrives more than once")
-    inserted = as_new_subscribers(insert_if_absent(conformed, stored), load_time)
+    inserted = as_new_subscribers(insert_if_absent(conformed, stored), load_time, next_id(stored))
     current = stored.select([F.col(f.name).cast(f.dataType) for f in SUBSCRIBERS_SCHEMA.fields])
     return current.unionByName(inserted)
 
@@ -183,6 +192,7 @@ __all__ = [
     "DuplicateNewKeyError",
     "append_new_accounts",
     "as_new_subscribers",
+    "next_id",
     "conformed_columns",
     "duplicate_new_keys",
     "extract_file_report",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.operators.conform import conform_extract, reject_extract_rows
-from churnkit.operators.load import as_new_subscribers, insert_if_absent
+from churnkit.operators.load import as_new_subscribers, insert_if_absent, next_id
 from churnkit.sources.schema import RAW_COLUMNS, SUBSCRIBERS_SCHEMA
 from churnkit.sources.tables import SUCCESS_MARKER, empty_frame, read_version
 
@@ -110,7 +110,7 @@ def stream_extracts(
         rejects = reject_extract_rows(batch)
         rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         new_rows = insert_if_absent(conform_extract(batch), stored, broadcast_keys_below)
-        accounts = as_new_subscribers(new_rows, None)
+        accounts = as_new_subscribers(new_rows, None, next_id(stored))
         target = f"{inserts}/batch={batch_id}"
         accounts.write.mode("overwrite").parquet(target)
         if churn_model is not None:

@@ -101,6 +101,7 @@ def test_first_mode_keeps_earliest_and_second_load_inserts_nothing(spark):
     table = read_version(spark, location)
     assert table.where(F.col("customer_id") == "N").first()["tenure"] == 7
     assert table.where(F.col("customer_id") == "N").first()["created_at"] == dt.datetime(2026, 1, 1)
+    assert table.select("id").distinct().count() == table.count()
     second = seed_subscribers(spark, raw, location, location + "-q", dt.datetime(2026, 2, 1), "first")
     assert second.inserted == 0
     assert read_version(spark, location).count() == 2

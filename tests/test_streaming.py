@@ -51,6 +51,7 @@ def test_restart_neither_loses_nor_repeats(spark, small):
     want = sorted(plain(r) for r in expected.select(COMPARED).collect())
     assert got == want
     assert table.groupBy("customer_id").count().where("count > 1").count() == 0
+    assert table.select("id").distinct().count() == table.count()
     new = table.join(stored.select("customer_id"), "customer_id", "left_anti")
     first_seen = conform_extract(extract).groupBy("customer_id").agg(F.min("received_at").alias("first"))
     assert new.join(first_seen, "customer_id").where(F.col("created_at") != F.col("first")).count() == 0
