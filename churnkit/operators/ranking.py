@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+# Rows one range's window should hold at most, and the bounds on the range count.
+ROWS_PER_RANGE = 2_000_000
+MIN_RANGES = 64
+MAX_RANGES = 20_000
+
+
+def ranges_for(rows: int) -> int:
+    """How many value ranges to use for ``rows`` ordered rows."""
+    return max(MIN_RANGES, min(MAX_RANGES, rows // ROWS_PER_RANGE + 1))
+
+
 def _range_splits(df: DataFrame, value: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(value, probs, 0.001) if buckets > 1 else []
@@ -57,7 +68,9 @@ def running_totals(
     )
 
 
-def exact_tile_cuts(values: DataFrame, value: str, tiles: int = 5, buckets: int = 64) -> tuple[list[float | None], int]:
+def exact_tile_cuts(
+    values: DataFrame, value: str, tiles: int = 5, buckets: int | None = None
+) -> tuple[list[float | None], int]:
     """Cut points for tile scores ``1 + floor(tiles * s / n)``, ``s`` = rows with a strictly smaller value.
 
     Returns (cuts, n): a row scores at least ``k + 1`` exactly when its value is
@@ -66,10 +79,11 @@ def exact_tile_cuts(values: DataFrame, value: str, tiles: int = 5, buckets: int
     """
     distinct = values.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     distinct = distinct.select(F.col(value).cast("double").alias(value), "_rows")
-    ranked = running_totals(distinct, [], value, ["_rows"], buckets)
-    total = distinct.agg(F.sum("_rows").alias("n")).collect()[0]["n"] or 0
+    sizes = distinct.agg(F.sum("_rows").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
+    total = sizes["n"] or 0
     if total == 0:
         return [None] * (tiles - 1), 0
+    ranked = running_totals(distinct, [], value, ["_rows"], buckets or ranges_for(sizes["d"]))
     cut_row = ranked.agg(
         *[
             F.min(F.when(F.col("_rows_below") * tiles >= F.lit(k * total), F.col(value))).alias(f"cut{k}")

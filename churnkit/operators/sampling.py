@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnkit.functions.features import churn_label
-from churnkit.operators.ranking import running_totals
+from churnkit.operators.ranking import ranges_for, running_totals
 
 
 def split_hash(key: str, seed: int) -> F.Column:
@@ -53,7 +53,7 @@ def hash_split(
     quotas = class_quotas(sizes, test_size)
 
     counts = keyed.groupBy("_stratum", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_totals(counts, ["_stratum"], "_h", ["_n"])
+    ranked = running_totals(counts, ["_stratum"], "_h", ["_n"], ranges_for(total))
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]) if quotas else F.create_map()
     cuts = {
         r["_stratum"]: (r["_h"], r["take"])
