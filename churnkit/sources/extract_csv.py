@@ -105,3 +105,22 @@ def read_extract_csv(spark: SparkSession, location: str) -> DataFrame:
         F.row_number().over(order).cast("int").alias("row_no"),
         *[column for _, column in RAW_HEADERS],
     )
+
+
+def read_extract_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """Raw extract rows from Parquet deliveries that carry the table's own column names.
+
+    Every used column is read as text; a delivery missing one fails the job.
+    """
+    frame = spark.read.parquet(location)
+    wanted = ["file_name", "row_no", *[column for _, column in RAW_HEADERS]]
+    missing = [c for c in wanted if c not in frame.columns]
+    if missing:
+        raise MissingHeaderError(f"{location} lacks columns {missing}")
+    extra = [c for c in ("extracted_at", "received_at") if c in frame.columns]
+    return frame.select(
+        F.col("file_name").cast("string"),
+        F.col("row_no").cast("int"),
+        *[F.col(c) for c in extra],
+        *[F.col(column).cast("string").alias(column) for _, column in RAW_HEADERS],
+    )

@@ -206,3 +206,16 @@ def test_broadcast_key_lookup_matches_join(spark, small):
     looked_up = sorted(r["customer_id"] for r in insert_if_absent(conformed, stored, broadcast_keys_below=10**6).collect())
     above_limit = sorted(r["customer_id"] for r in insert_if_absent(conformed, stored, broadcast_keys_below=1).collect())
     assert joined == looked_up == above_limit
+
+
+def test_parquet_deliveries_read_as_text(spark, tiny, tmp_path):
+    from churnkit.sources.extract_csv import MissingHeaderError, read_extract_parquet
+
+    extract = read_table(spark, tiny, "subscriber_extract")
+    extract.write.parquet(str(tmp_path / "deliveries"))
+    got = read_extract_parquet(spark, str(tmp_path / "deliveries"))
+    assert got.count() == extract.count()
+    assert all(t == "string" for c, t in got.dtypes if c not in ("row_no", "extracted_at", "received_at"))
+    extract.drop("churn_label").write.parquet(str(tmp_path / "short"))
+    with pytest.raises(MissingHeaderError):
+        read_extract_parquet(spark, str(tmp_path / "short"))
