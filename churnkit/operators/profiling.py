@@ -82,11 +82,26 @@ def _epoch_micros(name: str) -> F.Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST(`{name}` AS TIMESTAMP_NTZ))")
 
 
-def approx_profile_columns(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
-    """Per column in one pass: exact rows and missing, HyperLogLog++ distinct, approximate median.
+def _sketch_key(field: T.StructField) -> F.Column:
+    """The value a distinct-count sketch sees: integers and text as they are,
+    doubles as their exact text, timestamps as epoch microseconds."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return c.cast("string")
+    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+        return _epoch_micros(field.name)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def approx_profile_columns(df: DataFrame, lg_config_k: int = 14, accuracy: int = 10000) -> DataFrame:
+    """Per column in one pass: exact rows and missing, sketched distinct count, approximate median.
 
-    Medians are for integer, double and timestamp columns (timestamps as epoch
-    microseconds); strings get NULL.
+    Distinct counts use Spark's HyperLogLog sketch aggregate (DataSketches, a
+    compact binary buffer per column; 2^14 slots give about 0.8% standard
+    error).  Medians are for integer, double and timestamp columns
+    (timestamps as epoch microseconds); strings get NULL.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -96,7 +111,9 @@ def approx_profile_columns(df: DataFrame, rsd: float = 0.01, accuracy: int = 100
         present = F.when(~_missing(f), c)
         aggs += [
             F.count_if(_missing(f)).alias(f"{f.name}__missing"),
-            F.approx_count_distinct(present, rsd).alias(f"{f.name}__distinct"),
+            F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~_missing(f), _sketch_key(f)), lg_config_k)), F.lit(0)
+            ).alias(f"{f.name}__distinct"),
         ]
         if isinstance(f.dataType, NUMERIC):
             aggs.append(F.percentile_approx(present.cast("double"), 0.5, accuracy).alias(f"{f.name}__median"))
