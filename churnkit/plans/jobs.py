@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
+from churnkit.functions.features import risk_level as risk_band
 from churnkit.functions.parsing import normalize_senior as senior_flag
 from churnkit.operators import conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
 from churnkit.plans import loading, models
@@ -101,8 +103,6 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The churn model's named inputs per subscriber (encoder fitted on all rows) and the label."""
-    from churnkit.functions.features import churn_label
-
     subscribers = _t(spark, folder, "subscribers")
     encoder = encoders.SubscriberFeatures(kind="churn").fit(subscribers)
     return encoder.feature_frame(subscribers.withColumn("churn_label", churn_label("churn")), keep=["churn_label"])
@@ -110,8 +110,6 @@ def churn_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The value model's named inputs per subscriber and its target, billing to date."""
-    from churnkit.functions.features import missing_as_zero
-
     subscribers = _t(spark, folder, "subscribers")
     encoder = encoders.SubscriberFeatures(kind="clv").fit(subscribers)
     base = subscribers.withColumn("_target", missing_as_zero("total_charges"))
@@ -223,13 +221,11 @@ def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_level(spark: SparkSession, folder: str) -> DataFrame:
-    from churnkit.functions.features import churn_prediction, risk_level as band
-
     scores = _t(spark, folder, "churn_scores")
     return scores.select(
         "score_id", "churn_probability",
         churn_prediction("churn_probability").alias("churn_prediction"),
-        band("churn_probability").alias("risk_level"),
+        risk_band("churn_probability").alias("risk_level"),
     )
 
 
@@ -474,8 +470,6 @@ def chart_data(spark: SparkSession, folder: str) -> DataFrame:
     model = churn_model(spark, folder)
     marked = models.holdout_frame(subscribers, stratified=True)
     test = models.churn_probability(model, marked.where(F.col("is_test")))
-    from churnkit.functions.features import churn_label, churn_prediction
-
     rows = test.select(
         F.lit("holdout").alias("model_version"),
         churn_label("churn").alias("label"),

@@ -23,6 +23,7 @@ from churnkit.sources.tables import (
 )
 from churnkit.sources.workbooks import UnreadableWorkbookError, number_text, parse_workbooks
 
+# Extract rows in these tests are made up for the tests.
 RAW_SCHEMA = "file_name string, row_no int, extracted_at timestamp_ntz, received_at timestamp_ntz, " + ", ".join(
     f"{c} string" for _, c in RAW_HEADERS
 )
@@ -154,6 +155,7 @@ def test_number_text():
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_workbook_rows(spark, shared):
+    # The account row below is made up for the test.
     headers = ["Zip Code"] + [h for h, _ in reversed(RAW_HEADERS)] + ["Count"]
     data = ["90001"] + [None] * len(RAW_HEADERS) + [1]
     data[headers.index("CustomerID")] = " 7590-VHVEG "
