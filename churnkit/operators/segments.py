@@ -194,3 +194,17 @@ def segment_summary(subscribers: DataFrame) -> DataFrame:
         F.avg("tenure").alias("avg_tenure"),
         F.avg("monthly_charges").alias("avg_monthly_charges"),
     )
+
+
+def segment_drift(subscribers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per stored (non-NULL) segment: subscribers, those the given centres place elsewhere, and their share.
+
+    The stored label rides along through the relabelling projection, so old
+    and new labels are compared on the same row: one aggregate, no join.
+    """
+    carried = subscribers.withColumn("_stored", F.col("segment"))
+    relabelled = write_back_segments(carried, centroids)
+    return relabelled.where(F.col("_stored").isNotNull()).groupBy(F.col("_stored").alias("segment")).agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(~F.col("segment").eqNullSafe(F.col("_stored"))).alias("moved"),
+    ).withColumn("moved_share", F.col("moved") / F.col("subscribers"))

@@ -411,6 +411,23 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.compare_models(subscribers, churn_model(spark, folder), clv_model(spark, folder))
 
 
+def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts a load of the extract would insert, scored by both saved models without refitting.
+
+    customer_id, churn_probability, churn_prediction, risk_level and
+    predicted_clv; unseen category levels give zero indicators.
+    """
+    subscribers = _t(spark, folder, "subscribers")
+    new_rows = load.insert_if_absent(conform.conform_extract(_t(spark, folder, "subscriber_extract")), subscribers)
+    scored = models.score_both(churn_model(spark, folder), clv_model(spark, folder), new_rows)
+    return scored.select(
+        "customer_id", "churn_probability",
+        churn_prediction("churn_probability").alias("churn_prediction"),
+        risk_band("churn_probability").alias("risk_level"),
+        "predicted_clv",
+    )
+
+
 def top_importances(spark: SparkSession, folder: str) -> DataFrame:
     rows = models.top_importances(churn_model(spark, folder))
     return spark.createDataFrame(rows, "feature string, importance double, position int")
@@ -431,6 +448,11 @@ def write_back_segments(spark: SparkSession, folder: str) -> DataFrame:
     return read_version(spark, location, version)
 
 
+def segment_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored segment label: subscribers, how many the given centres now place elsewhere, and the share."""
+    return segments.segment_drift(_t(spark, folder, "subscribers"), _t(spark, folder, "segment_centroids"))
+
+
 def segment_summary_from_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_summary(write_back_segments(spark, folder))
 
