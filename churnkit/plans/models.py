@@ -50,20 +50,6 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
     return hash_split(subscribers, seed=seed)
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Hash-partition a training frame over at least the cluster's default parallelism.
-
-    Tree fitting works per partition, so a frame read from a few small files
-    would train on a few cores.  Partitioning by key keeps the layout, and so
-    the seeded fit, repeatable; frames that already have enough partitions are
-    left as they are.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, "customer_id")
-
-
 def churn_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` with ``churn_probability``: the model's probability of class 1."""
     scored = model.transform(df)
@@ -85,7 +71,8 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
     """Fit the churn pipeline; returns the model and the split-marked training frame.
 
     Levels and moments are fitted on all stored rows; the trees on the training
-    rows of the stratified split.
+    rows of the stratified split.  The training rows keep the layout of the
+    scan, so the seeded row sampling, and the fit, repeat on the same input.
     """
     if "churn" not in subscribers.columns:
         raise MissingLabelError("the churn label column 'churn' is absent")
@@ -93,7 +80,7 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
         subscribers
     )
     marked = holdout_frame(subscribers, stratified=True)
-    train = spread_for_training(encoder.transform(marked.where(~F.col("is_test")))).persist()
+    train = encoder.transform(marked.where(~F.col("is_test"))).persist()
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = (
         GBTClassifier(
@@ -112,7 +99,7 @@ def fit_clv_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineMod
     """Fit the value pipeline on the random split's training rows; target is billing to date."""
     encoder = SubscriberFeatures(kind="clv", outputCol=CLV_COLS["features"], labelCol=CLV_COLS["label"]).fit(subscribers)
     marked = holdout_frame(subscribers, stratified=False)
-    train = spread_for_training(encoder.transform(marked.where(~F.col("is_test")))).persist()
+    train = encoder.transform(marked.where(~F.col("is_test"))).persist()
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = GBTRegressor(
         featuresCol=CLV_COLS["features"], labelCol=CLV_COLS["label"], predictionCol=CLV_COLS["prediction"], **settings
