@@ -105,3 +105,8 @@ def risk_level(probability: str | Column) -> Column:
         .when(p > F.lit(0.3), F.lit("Medium"))
         .otherwise(F.lit("Low"))
     )
+
+
+def wall_clock(value) -> Column:
+    """A timestamp-without-zone literal from a naive datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

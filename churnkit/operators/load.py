@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.functions.features import wall_clock
 from churnkit.operators.conform import REJECT_REASON, conformed_columns, with_reject_reason
 from churnkit.operators.dedup import keep_by_order
 from churnkit.sources.schema import SUBSCRIBER_COLUMNS, SUBSCRIBERS_SCHEMA
@@ -83,7 +84,7 @@ def as_new_subscribers(
     if load_time is None:
         created = F.col("received_at")
     elif isinstance(load_time, dt.datetime):
-        created = F.lit(load_time).cast("timestamp_ntz")
+        created = wall_clock(load_time)
     else:
         created = load_time
     filled = new_rows.select(

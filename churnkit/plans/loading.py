@@ -13,8 +13,8 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from churnkit.functions.features import wall_clock
 from churnkit.operators.conform import conform_extract, reject_extract_rows
 from churnkit.operators.load import append_new_accounts
 from churnkit.sources.tables import (
@@ -63,7 +63,7 @@ def seed_subscribers(
     before = stored.count()
     stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conformed = conform_extract(raw)
-    rejects = reject_extract_rows(raw).withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))
+    rejects = reject_extract_rows(raw).withColumn("loaded_at", wall_clock(stamp))
     table = append_new_accounts(conformed, stored, stamp, on_duplicate)
     quarantine_version = write_version(rejects, quarantine_location)
     table_version = write_version(table, table_location)
