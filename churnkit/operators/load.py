@@ -101,16 +101,23 @@ def as_new_subscribers(
     )
 
 
+# Incoming batches with fewer distinct keys than this look them up by broadcast.
+BROADCAST_KEYS_BELOW = 2_000_000
+
+
 def append_new_accounts(
     conformed: DataFrame,
     stored: DataFrame,
     load_time: dt.datetime | None,
     on_duplicate: str = "error",
+    broadcast_keys_below: int | None = BROADCAST_KEYS_BELOW,
 ) -> DataFrame:
     """The subscribers table after inserting new keys; stored rows are unchanged.
 
     ``on_duplicate='error'`` raises before anything is written when a new key
-    has several accepted rows; ``'first'`` keeps the first to arrive.
+    has several accepted rows; ``'first'`` keeps the first to arrive.  When the
+    extract has fewer distinct keys than ``broadcast_keys_below`` they are
+    looked up in the table by broadcast (see ``insert_if_absent``).
     """
     if on_duplicate not in ("error", "first"):
         raise ValueError("on_duplicate must be 'error' or 'first'")
@@ -118,7 +125,8 @@ def append_new_accounts(
         clash = duplicate_new_keys(conformed, stored).limit(1).collect()
         if clash:
             raise DuplicateNewKeyError(f"new account key {clash[0]['customer_id']!r} arrives more than once")
-    inserted = as_new_subscribers(insert_if_absent(conformed, stored), load_time, next_id(stored))
+    new_rows = insert_if_absent(conformed, stored, broadcast_keys_below)
+    inserted = as_new_subscribers(new_rows, load_time, next_id(stored))
     current = stored.select([F.col(f.name).cast(f.dataType) for f in SUBSCRIBERS_SCHEMA.fields])
     return current.unionByName(inserted)
 
