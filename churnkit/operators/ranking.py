@@ -100,3 +100,61 @@ def score_from_cuts(value, cuts: list[float | None]):
         if cut is not None:
             score = score + (value >= F.lit(float(cut))).cast("int")
     return F.when(value.isNotNull(), score.cast("int"))
+
+
+def exact_tile_cuts_columns(
+    wide: DataFrame, columns: list[str], tiles: int = 5, buckets: int = MIN_RANGES
+) -> dict[str, list[float | None]]:
+    """``exact_tile_cuts`` for several columns of one frame in two passes.
+
+    One ``approxQuantile`` call picks value ranges for every column; a
+    multi-column ``Bucketizer`` tags each value with its range; the values are
+    unpivoted to (column, value, range) and counted.  Per-range totals (at most
+    ``buckets`` rows per column) give each range's offset and each column's row
+    count through small windows; a window inside each range finishes the exact
+    count of smaller values, and one grouped aggregate returns the cut points.
+    Columns must hold no NULL or NaN.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    quantiles = wide.approxQuantile(columns, probs, 0.001)
+    splits = []
+    for cuts in quantiles:
+        inner = sorted({float(c) for c in cuts if c is not None}) or [0.0]
+        splits.append([float("-inf"), *inner, float("inf")])
+    tagged = Bucketizer(
+        splitsArray=splits, inputCols=columns, outputCols=[f"_r{i}" for i in range(len(columns))]
+    ).transform(wide.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    long = tagged.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("_col"), F.col(c).alias("_v"), F.col(f"_r{i}").alias("_range"))
+                    for i, c in enumerate(columns)
+                ]
+            )
+        ).alias("x")
+    ).select("x.*")
+    distinct = long.groupBy("_col", "_range", "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    per_range = distinct.groupBy("_col", "_range").agg(F.sum("_rows").alias("_in_range"))
+    by_col = Window.partitionBy("_col")
+    offsets = per_range.select(
+        "_col", "_range",
+        F.coalesce(
+            F.sum("_in_range").over(by_col.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.sum("_in_range").over(by_col).alias("_n"),
+    )
+    within = Window.partitionBy("_col", "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.join(offsets, ["_col", "_range"]).select(
+        "_col", "_v", "_n", (F.col("_offset") + F.coalesce(F.sum("_rows").over(within), F.lit(0))).alias("_below")
+    )
+    found = ranked.groupBy("_col").agg(
+        *[
+            F.min(F.when(F.col("_below") * tiles >= F.col("_n") * k, F.col("_v"))).alias(f"cut{k}")
+            for k in range(1, tiles)
+        ]
+    ).collect()
+    result = {c: [None] * (tiles - 1) for c in columns}
+    for row in found:
+        result[row["_col"]] = [row[f"cut{k}"] for k in range(1, tiles)]
+    return result

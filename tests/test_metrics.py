@@ -17,7 +17,7 @@ from churnkit.operators.metrics import (
     roc_auc,
     roc_curve,
 )
-from churnkit.operators.ranking import exact_tile_cuts, running_totals, score_from_cuts
+from churnkit.operators.ranking import exact_tile_cuts, exact_tile_cuts_columns, running_totals, score_from_cuts
 from churnkit.operators.sampling import class_quotas, random_split, stratified_split
 
 
@@ -132,3 +132,13 @@ def test_splits_are_exact_and_independent_of_partitioning(spark):
     assert per_class == class_quotas({0: 1500, 1: 501}, 401)
     r = random_split(df)
     assert r.where("is_test").count() == 401 and r.count() == 2001
+
+
+def test_tile_cuts_for_several_columns_match_single(spark):
+    rng = random.Random(19)
+    rows = [(float(rng.randint(0, 30)), rng.random() * 100, float(-rng.randint(0, 400))) for _ in range(777)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    together = exact_tile_cuts_columns(df, ["a", "b", "c"], buckets=5)
+    for c in ["a", "b", "c"]:
+        alone, _ = exact_tile_cuts(df.select(c), c, buckets=3)
+        assert together[c] == alone
