@@ -157,17 +157,6 @@ def write_back_segments(subscribers: DataFrame, centroids: DataFrame) -> DataFra
     return label_with_centres(subscribers, fitted, centres)
 
 
-def scaled_cluster_columns(df: DataFrame, fitted: dict) -> DataFrame:
-    base = cluster_features(df)
-    return base.select(
-        "customer_id",
-        *[
-            ((F.col(f).cast("double") - F.lit(fitted[f][0] if fitted[f][0] is not None else 0.0)) / F.lit(fitted[f][1])).alias(f)
-            for f in CLUSTER_FEATURES
-        ],
-    )
-
-
 def label_with_centres(subscribers: DataFrame, fitted: dict, centres: list[tuple[int, list[float]]]) -> DataFrame:
     """Subscribers with segment replaced by 'Segment n' of the nearest centre where defined."""
     values = {

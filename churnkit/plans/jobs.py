@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
 from churnkit.functions.features import risk_level as risk_band
-from churnkit.functions.parsing import normalize_senior as senior_flag
 from churnkit.operators import conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
 from churnkit.plans import loading, models
 from churnkit.plans.segmentation import SegmentModel, train_segments as fit_segments
@@ -164,8 +163,7 @@ def parse_total_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_senior(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _t(spark, folder, "subscriber_extract")
-    return raw.select("file_name", "row_no", "senior_citizen", senior_flag("senior_citizen").alias("senior_flag"))
+    return conform.normalize_senior_report(_t(spark, folder, "subscriber_extract"))
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,3 +221,15 @@ def test_parquet_deliveries_read_as_text(spark, tiny, tmp_path):
     extract.drop("churn_label").write.parquet(str(tmp_path / "short"))
     with pytest.raises(MissingHeaderError):
         read_extract_parquet(spark, str(tmp_path / "short"))
+
+
+def test_workbook_folder_reads_every_file(spark, small, tmp_path):
+    from churnkit.sources.workbooks import read_workbook_folder
+
+    table = read_table(spark, small, "extract_workbooks")
+    for r in table.select("file_name", "content").collect():
+        (tmp_path / r["file_name"]).write_bytes(bytes(r["content"]))
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    from_folder = read_workbook_folder(spark, str(tmp_path)).drop("received_at")
+    from_table = parse_workbooks(table).drop("received_at")
+    assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_table.collect()))
