@@ -5,7 +5,8 @@ same header layout are read together by Spark's CSV source with a text schema
 in that layout (no type inference), so column order may differ between
 deliveries and unused columns are ignored.  Multi-line mode keeps quoted line
 breaks inside a cell and reads each file whole, which also keeps its rows in
-order for the row numbers.
+order for the row numbers.  Quotes inside a quoted cell are doubled, as in
+RFC 4180.
 """
 
 from __future__ import annotations
@@ -79,6 +80,8 @@ def read_extract_csv(spark: SparkSession, location: str) -> DataFrame:
             spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
