@@ -30,6 +30,10 @@ CONFORMED_ORDER = [
 ]
 
 
+# Incoming batches with fewer distinct keys than this look them up by broadcast.
+BROADCAST_KEYS_BELOW = 2_000_000
+
+
 class DuplicateNewKeyError(ValueError):
     """A new account key has several accepted rows and the load mode forbids it."""
 
@@ -38,6 +42,21 @@ def stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select("customer_id")
 
 
+def stored_hits(keys: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = None) -> DataFrame:
+    """The distinct ``customer_id`` values of ``keys`` that are stored.
+
+    With ``broadcast_keys_below``, incoming keys fewer than that are counted,
+    broadcast, and matched against one column-pruned scan of the stored keys,
+    so the stored table is never shuffled; otherwise Spark picks the join.
+    """
+    incoming = keys.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    if broadcast_keys_below is not None:
+        incoming = incoming.persist()
+        if incoming.count() < broadcast_keys_below:
+            return stored_keys(stored).join(F.broadcast(incoming), "customer_id", "left_semi")
+    return stored_keys(stored).join(incoming, "customer_id", "left_semi")
+
+
 def insert_if_absent(conformed: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = None) -> DataFrame:
     """One row per key not yet stored: the first to arrive (received_at, file_name, row_no).
 
@@ -50,13 +69,10 @@ def insert_if_absent(conformed: DataFrame, stored: DataFrame, broadcast_keys_bel
     """
     cols = [c for c in CONFORMED_ORDER if c in conformed.columns]
     first = keep_by_order(conformed.select(*cols), keys=["customer_id"], order=FIRST_ARRIVAL, pick="min")
-    if broadcast_keys_below is not None:
-        first = first.persist()
-        incoming = first.select("customer_id")
-        if incoming.count() < broadcast_keys_below:
-            hits = stored_keys(stored).join(F.broadcast(incoming), "customer_id", "left_semi")
-            return first.join(hits, "customer_id", "left_anti").select(*cols)
-    return first.join(stored_keys(stored), "customer_id", "left_anti").select(*cols)
+    if broadcast_keys_below is None:
+        return first.join(stored_keys(stored), "customer_id", "left_anti").select(*cols)
+    hits = stored_hits(conformed, stored, broadcast_keys_below)
+    return first.join(hits, "customer_id", "left_anti").select(*cols)
 
 
 def duplicate_new_keys(conformed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -101,10 +117,6 @@ def as_new_subscribers(
     )
 
 
-# Incoming batches with fewer distinct keys than this look them up by broadcast.
-BROADCAST_KEYS_BELOW = 2_000_000
-
-
 def append_new_accounts(
     conformed: DataFrame,
     stored: DataFrame,
@@ -131,7 +143,7 @@ def append_new_accounts(
     return current.unionByName(inserted)
 
 
-def load_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def load_report(raw: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = BROADCAST_KEYS_BELOW) -> DataFrame:
     """Counts a load prints, one row per measure.
 
     Each part is a small aggregate turned into (measure, value) rows; the parts
@@ -149,7 +161,7 @@ def load_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
     conformed = tagged.where(F.col(REJECT_REASON).isNull()).select(F.col("customerid").alias("customer_id"))
     per_key = conformed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    new = per_key.join(stored_keys(stored), "customer_id", "left_anti").agg(
+    new = per_key.join(stored_hits(conformed, stored, broadcast_keys_below), "customer_id", "left_anti").agg(
         F.count(F.lit(1)).alias("new_keys"),
         F.count_if(F.col("rows") >= 2).alias("duplicate_new_keys"),
     ).withColumn("inserted", F.col("new_keys")).withColumn("stored_after", F.col("new_keys"))
@@ -168,7 +180,9 @@ def load_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return parts.groupBy("measure").agg(F.sum("value").cast("bigint").alias("value"))
 
 
-def extract_file_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def extract_file_report(
+    raw: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = BROADCAST_KEYS_BELOW
+) -> DataFrame:
     """Per delivered file: rows, rejects by reason, accepted rows, stored rows and new keys.
 
     Rows are first counted per (file, key, reason), which collapses an account
@@ -178,7 +192,8 @@ def extract_file_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
     per_key = tagged.groupBy("file_name", F.col("customerid").alias("customer_id"), REJECT_REASON).agg(
         F.count(F.lit(1)).alias("n"), F.min("received_at").alias("received_at")
     )
-    marked = per_key.join(stored_keys(stored).withColumn("_stored", F.lit(True)), "customer_id", "left")
+    hits = stored_hits(per_key, stored, broadcast_keys_below).withColumn("_stored", F.lit(True))
+    marked = per_key.join(hits, "customer_id", "left")
     accepted = F.col(REJECT_REASON).isNull()
     stored_hit = F.col("_stored").isNotNull()
 
@@ -202,6 +217,7 @@ __all__ = [
     "append_new_accounts",
     "as_new_subscribers",
     "next_id",
+    "stored_hits",
     "conformed_columns",
     "duplicate_new_keys",
     "extract_file_report",
