@@ -142,3 +142,15 @@ def test_tile_cuts_for_several_columns_match_single(spark):
     for c in ["a", "b", "c"]:
         alone, _ = exact_tile_cuts(df.select(c), c, buckets=3)
         assert together[c] == alone
+
+
+def test_running_totals_per_group_exact(spark):
+    rng = random.Random(23)
+    rows = {}
+    for _ in range(1200):
+        key = (rng.choice(["g1", "g2", "g3"]), float(rng.randint(0, 300)))
+        rows[key] = rows.get(key, 0) + rng.randint(1, 3)
+    df = spark.createDataFrame([(g, v, c) for (g, v), c in rows.items()], "g string, v double, c long")
+    got = {(r["g"], r["v"]): r["c_below"] for r in running_totals(df, ["g"], "v", ["c"], buckets=11).collect()}
+    for (g, v) in rows:
+        assert got[(g, v)] == sum(c for (h, w), c in rows.items() if h == g and w < v)
