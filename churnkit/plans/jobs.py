@@ -45,6 +45,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def model_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the artifact of one model trained on one input folder lives."""
     return work_dir(spark, f"models/{_folder_key(folder)}/{name}")
 
 
@@ -57,38 +58,47 @@ def _artifact_ready(spark: SparkSession, path: str, staged: bool = True) -> bool
 
 
 def drop_non_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers without key, audit and prediction columns (customer_id kept), churn-model variant."""
     return features.drop_non_features(_t(spark, folder, "subscribers"))
 
 
 def fill_total_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored total charges beside a copy with NULL and NaN as 0.0."""
     return features.fill_total_charges(_t(spark, folder, "subscribers"))
 
 
 def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The four unscaled numbers segmentation clusters on, per subscriber."""
     return features.cluster_features(_t(spark, folder, "subscribers"))
 
 
 def tenure_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure bucketed into yearly groups, upper bounds inclusive."""
     return features.tenure_groups(_t(spark, folder, "subscribers"))
 
 
 def service_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the six add-on services each subscriber has ('Yes' exactly)."""
     return features.service_counts(_t(spark, folder, "subscribers"))
 
 
 def charge_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Average monthly charge over tenure + 1 and its difference from the current charge."""
     return features.charge_features(_t(spark, folder, "subscribers"))
 
 
 def binary_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender and four yes/no columns as 0/1 integers (exact text)."""
     return features.binary_flags(_t(spark, folder, "subscribers"))
 
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted levels of each one-hot column with counts; the first level is dropped."""
     return encoders.category_levels(_t(spark, folder, "subscribers"))
 
 
 def scaler_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, population deviation and scale of the six scaled churn features."""
     return encoders.scaler_moments(_t(spark, folder, "subscribers"))
 
 
@@ -140,6 +150,7 @@ def export_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure, charges and stored segment per subscriber, for the segment scatter chart."""
     return features.segment_points(_t(spark, folder, "subscribers"))
 
 
@@ -147,6 +158,7 @@ def segment_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract rows that pass validation, typed as subscriber columns, with file, row and arrival time."""
     return conform.conform_extract(_t(spark, folder, "subscriber_extract"), carry=["file_name", "row_no", "received_at"])
 
 
@@ -159,27 +171,33 @@ def reject_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_total_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw total-charges text beside its parsed value (blank or unparsable gives 0.0)."""
     return conform.parse_total_charges_report(_t(spark, folder, "subscriber_extract"))
 
 
 def normalize_senior(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw senior-citizen text beside its 0/1 flag."""
     return conform.normalize_senior_report(_t(spark, folder, "subscriber_extract"))
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed extract rows whose key is not stored yet, first arrival per key."""
     conformed = conform.conform_extract(_t(spark, folder, "subscriber_extract"))
     return load.insert_if_absent(conformed, _t(spark, folder, "subscribers"))
 
 
 def deduplicate_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest conformed extract row per key, with the number of rows per key."""
     return dedup.deduplicate_extract(conform.conform_extract(_t(spark, folder, "subscriber_extract")))
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts a load prints: rows read, rejects by reason, conformed, new keys, inserted."""
     return load.load_report(_t(spark, folder, "subscriber_extract"), _t(spark, folder, "subscribers"))
 
 
 def extract_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows, rejects by reason, accepted, stored-account rows, new keys."""
     return load.extract_file_report(_t(spark, folder, "subscriber_extract"), _t(spark, folder, "subscribers"))
 
 
@@ -198,6 +216,7 @@ def seed_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw extract rows read from the workbook files (first sheet, used headers)."""
     rows = parse_workbooks(_t(spark, folder, "extract_workbooks"))
     return rows.drop("received_at")
 
@@ -215,10 +234,12 @@ def seed_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Most recent logged score per account and model version."""
     return dedup.latest_scores(_t(spark, folder, "churn_scores"))
 
 
 def risk_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted class and risk band for every logged churn probability."""
     scores = _t(spark, folder, "churn_scores")
     return scores.select(
         "score_id", "churn_probability",
@@ -232,35 +253,43 @@ def _evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of correct churn predictions per model version (latest scores of stored accounts)."""
     return metrics.accuracy(_evaluation(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual against predicted churn counts per model version, empty cells as 0."""
     return metrics.confusion_matrix(_evaluation(spark, folder))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per class with averages, per model version."""
     return metrics.classification_report(_evaluation(spark, folder))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC area per model version, ties counting half."""
     return metrics.roc_auc(_evaluation(spark, folder))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area per model version from scores binned into 10,000 bins."""
     return metrics.approx_roc_auc(_evaluation(spark, folder))
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """False and true positive rates at every distinct probability per model version."""
     return metrics.roc_curve(_evaluation(spark, folder))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MSE, MAE and R squared of logged value predictions against billing to date."""
     rows = metrics.regression_rows(_t(spark, folder, "churn_scores"), _t(spark, folder, "subscribers"))
     return metrics.regression_metrics(rows)
 
 
 def retention_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored segment, the 100 accounts with the largest expected loss."""
     return lookups.retention_targets(_t(spark, folder, "subscribers"), _t(spark, folder, "churn_scores"))
 
 
@@ -268,26 +297,32 @@ def retention_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate, lift and mean billing per level of every subscriber attribute."""
     return profiling.churn_drivers(_t(spark, folder, "subscribers"))
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber column: type, rows, missing, exact distinct, numeric min/max/mean."""
     return profiling.profile_columns(_t(spark, folder, "subscribers"))
 
 
 def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass billing profile with sketched distinct counts and approximate medians."""
     return profiling.approx_profile_columns(_t(spark, folder, "billing_transactions"))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored segment: subscribers, mean tenure and mean monthly charge."""
     return segments.segment_summary(_t(spark, folder, "subscribers"))
 
 
 def customer_segment_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored segment of every account named in the score log; unknown or unsegmented give no row."""
     return lookups.customer_segment_lookup(_t(spark, folder, "subscribers"), _t(spark, folder, "churn_scores"))
 
 
 def lookup_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows of every account that appears in billing."""
     return lookups.lookup_subscribers(_t(spark, folder, "subscribers"), _t(spark, folder, "billing_transactions"))
 
 
@@ -295,22 +330,27 @@ def lookup_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """One billing row per invoice, with the number of copies."""
     return dedup.deduplicate_billing(_t(spark, folder, "billing_transactions"))
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per billed account as of 2026-12-01."""
     return rfm.rfm_metrics(_t(spark, folder, "billing_transactions"))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact RFM quintile scores per billed account."""
     return rfm.rfm_segments(rfm.rfm_metrics(_t(spark, folder, "billing_transactions")))
 
 
 def approx_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM quintile scores from approximate cut points."""
     return rfm.approx_rfm_segments(rfm.rfm_metrics(_t(spark, folder, "billing_transactions")))
 
 
 def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means behaviour clusters on standardised RFM values."""
     return rfm.rfm_clusters(rfm.rfm_metrics(_t(spark, folder, "billing_transactions")))
 
 
@@ -318,10 +358,12 @@ def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact 80/20 split keeping each churn class's share in the test rows."""
     return sampling.stratified_split(_t(spark, folder, "subscribers"))
 
 
 def random_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact 80/20 split without strata."""
     return sampling.random_split(_t(spark, folder, "subscribers"))
 
 
@@ -360,10 +402,12 @@ def clv_model(spark: SparkSession, folder: str):
 
 
 def score_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored subscriber scored by the saved churn model."""
     return models.score_churn(churn_model(spark, folder), _t(spark, folder, "subscribers"))
 
 
 def score_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored subscriber's predicted billing to date from the saved value model."""
     return models.score_clv(clv_model(spark, folder), _t(spark, folder, "subscribers"))
 
 
@@ -378,6 +422,7 @@ def predict_churn_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_clv_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Value predictions for the stored accounts named in the extract."""
     stored = lookups.lookup_subscribers(_t(spark, folder, "subscribers"), _extract_requests(spark, folder))
     return models.score_clv(clv_model(spark, folder), stored)
 
@@ -405,6 +450,7 @@ def write_back_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees, random forest and a linear model per task on one split, ranked."""
     subscribers = _t(spark, folder, "subscribers")
     return models.compare_models(subscribers, churn_model(spark, folder), clv_model(spark, folder))
 
@@ -427,6 +473,7 @@ def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen most important churn features, in ascending order of importance."""
     rows = models.top_importances(churn_model(spark, folder))
     return spark.createDataFrame(rows, "feature string, importance double, position int")
 
@@ -435,6 +482,7 @@ def top_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest given segment centre per subscriber, as a number and a label."""
     return segments.assign_segments(_t(spark, folder, "subscribers"), _t(spark, folder, "segment_centroids"))
 
 
@@ -452,6 +500,7 @@ def segment_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_summary_from_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments assigned from the given centres, written as a new table version, then summarised."""
     return segments.segment_summary(write_back_segments(spark, folder))
 
 
