@@ -11,7 +11,9 @@ is handled in ``foreachBatch``:
 * with a churn model, the inserted accounts are scored into ``scores/batch=<id>``.
 
 Every output of batch N is a pure function of its input and of batches before
-N, and is written by overwriting its own ``batch=N`` folder, so a batch replayed
+N (new ids start after the base table's largest id, taken once per run, and
+after the ids of earlier batches), and is written by overwriting its own
+``batch=N`` folder, so a batch replayed
 after a restart (Spark re-runs the last uncommitted batch from the checkpoint)
 rewrites the same rows: nothing is lost and nothing is inserted twice.  The
 table is never rewritten per batch; only the new rows are appended.
@@ -103,14 +105,17 @@ def stream_extracts(
     inserts = f"{output_location}/inserts"
     quarantine = f"{output_location}/quarantine"
     scores = f"{output_location}/scores"
+    base_next_id = next_id(read_version(spark, base_location))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         stored = current_table(session, base_location, inserts, below=batch_id)
+        earlier = read_parts(session, inserts, SUBSCRIBERS_SCHEMA, below=batch_id)
+        first_id = max(base_next_id, next_id(earlier))
         rejects = reject_extract_rows(batch)
         rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         new_rows = insert_if_absent(conform_extract(batch), stored, broadcast_keys_below)
-        accounts = as_new_subscribers(new_rows, None, next_id(stored))
+        accounts = as_new_subscribers(new_rows, None, first_id)
         target = f"{inserts}/batch={batch_id}"
         accounts.write.mode("overwrite").parquet(target)
         if churn_model is not None:
