@@ -114,7 +114,8 @@ def patterned(text: str) -> tuple[list[Span], list[Span]]:
     }
     for kind, (pattern, check) in checks.items():
         for m in pattern.finditer(text):
-            (good if check(m[0]) else bad).append((m.start(), m.end(), kind))
+            if kind != "card" or len(digits(m[0])) >= 12:  # fewer digits are a number of any kind
+                (good if check(m[0]) else bad).append((m.start(), m.end(), kind))
     return good, bad
 
 
