@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A number text after trimming spaces: optional sign, digits with an optional
 # decimal point and fraction (or a point and digits), optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

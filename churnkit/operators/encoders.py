@@ -130,6 +130,21 @@ class _FeatureParams(Params):
         return CHURN_SCALED if self.getOrDefault(self.kind) == "churn" else CLV_SCALED
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that are unique without regard to case, as files and tables need them.
+
+    A name whose lower-case form was already used gets ``__<n>`` appended;
+    levels that differ only in case, such as 'Yes' and 'yes', stay apart.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(name if seen[key] == 1 else f"{name}__{seen[key]}")
+    return out
+
+
 class SubscriberFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits category levels and population moments for the churn or value model."""
 
@@ -206,7 +221,8 @@ class SubscriberFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Defa
         for column in ONE_HOT_COLUMNS:
             for level in self.level_map().get(column, []):
                 indicators.append((f"{column}_{level}", equals_flag(column, level).cast("double")))
-        return head + indicators
+        named = head + indicators
+        return list(zip(distinct_names([name for name, _ in named]), [expr for _, expr in named]))
 
     def feature_names(self) -> list[str]:
         return [name for name, _ in self.feature_columns()]

@@ -51,7 +51,6 @@ def stored_hits(keys: DataFrame, stored: DataFrame, broadcast_keys_below: int |
     """
     incoming = keys.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     if broadcast_keys_below is not None:
-        incoming = incoming.persist()
         if incoming.count() < broadcast_keys_below:
             return stored_keys(stored).join(F.broadcast(incoming), "customer_id", "left_semi")
     return stored_keys(stored).join(incoming, "customer_id", "left_semi")

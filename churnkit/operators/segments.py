@@ -7,6 +7,8 @@ iteration is that projection plus one small aggregate of per-centre sums.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from churnkit.functions.features import missing_as_zero, service_count
 from churnkit.operators.encoders import collect_moments, moments
 from churnkit.operators.features import CLUSTER_FEATURES, cluster_features
 
-MAX_CENTRES = 1000
+#: Up to this many centres each distance gets a column of its own, which compiles to fast code.
+DISTANCE_COLUMNS = 100
 
 
 def standardised(points: DataFrame, features: list[str]) -> tuple[DataFrame, dict]:
@@ -31,10 +34,8 @@ def standardised(points: DataFrame, features: list[str]) -> tuple[DataFrame, dic
 
 
 def read_centres(centres: DataFrame, id_col: str, features: list[str]) -> list[tuple[int, list[float]]]:
-    """Small centre table to (number, coordinates), checked to be small."""
-    rows = centres.select(id_col, *features).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    """The centre table, one row for each cluster, as (number, coordinates)."""
+    rows = centres.select(id_col, *features).collect()
     return sorted((int(r[id_col]), [float(r[f]) for f in features]) for r in rows)
 
 
@@ -66,7 +67,17 @@ def with_nearest(df: DataFrame, features: list[str], centres: list[tuple[int, li
 
     Each distance is computed once into its own column, and the choice reads
     those columns, so the projections stay small enough for whole-stage codegen.
+    Many centres are searched as one array instead.
     """
+    if len(centres) > DISTANCE_COLUMNS:
+        table = F.from_json(F.lit(json.dumps([{"n": n, "c": c} for n, c in centres])), "array<struct<n: int, c: array<double>>>")
+
+        def measure(centre: Column) -> Column:
+            parts = [(F.col(f) - centre["c"][k]) * (F.col(f) - centre["c"][k]) for k, f in enumerate(features)]
+            return F.struct(sum(parts[1:], parts[0]).alias("d"), centre["n"].alias("n"))
+
+        nearest = F.array_min(F.transform(table, measure))
+        return df.select("*", F.when(nearest["d"].isNotNull(), nearest["n"]).alias(out))
     names = [f"_dist{tag}_{n}" for n, _ in centres]
     measured = df.select("*", *[squared_distance(features, c).alias(name) for name, (_, c) in zip(names, centres)])
     chosen = measured.select("*", nearest_of(names, [n for n, _ in centres]).alias(out))

@@ -36,7 +36,8 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _folder_key(folder: str) -> str:
-    return hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:16]
+    qualified = folder if ":" in folder.split("/")[0] else os.path.abspath(folder)
+    return hashlib.md5(qualified.encode()).hexdigest()[:16]
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
@@ -125,25 +126,9 @@ def clv_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return encoder.feature_frame(base, keep=["_target"]).withColumnRenamed("_target", "target")
 
 
-def file_safe_names(names: list[str]) -> list[str]:
-    """Column names unique without regard to case (file sinks compare names that way).
-
-    A name whose lower-case form was already used gets ``__<n>`` appended;
-    levels that differ only in case, such as 'Yes' and 'yes', stay apart.
-    """
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        key = name.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(name if seen[key] == 1 else f"{name}__{seen[key]}")
-    return out
-
-
 def export_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write the churn feature matrix as headed CSV without the key, and read it back."""
     matrix = churn_feature_matrix(spark, folder).drop("customer_id")
-    matrix = matrix.toDF(*file_safe_names(matrix.columns))
     location = fresh_location(spark, "features-csv")
     matrix.write.option("header", True).csv(location)
     return spark.read.schema(matrix.schema).option("header", True).csv(location)
@@ -385,20 +370,25 @@ def train_clv_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.clv_holdout_metrics(models.load_model(path), marked)
 
 
+def has_model(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a model of this name was trained on this input folder and saved whole."""
+    return _artifact_ready(spark, model_path(spark, folder, name))
+
+
+def _saved_model(spark: SparkSession, folder: str, name: str) -> str:
+    if not has_model(spark, folder, name):
+        raise FileNotFoundError(f"no {name} model is saved for {folder}; train it first")
+    return model_path(spark, folder, name)
+
+
 def churn_model(spark: SparkSession, folder: str):
-    """The saved churn model for this input folder, trained first when none is saved."""
-    path = model_path(spark, folder, "churn")
-    if not _artifact_ready(spark, path):
-        train_churn_model(spark, folder)
-    return models.load_model(path)
+    """The saved churn model for this input folder; an error when there is none."""
+    return models.load_model(_saved_model(spark, folder, "churn"))
 
 
 def clv_model(spark: SparkSession, folder: str):
-    """The saved value model for this input folder, trained first when none is saved."""
-    path = model_path(spark, folder, "clv")
-    if not _artifact_ready(spark, path):
-        train_clv_model(spark, folder)
-    return models.load_model(path)
+    """The saved value model for this input folder; an error when there is none."""
+    return models.load_model(_saved_model(spark, folder, "clv"))
 
 
 def score_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,13 +418,11 @@ def predict_clv_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores from both saved models reloaded in a new session."""
-    churn_path, clv_path = model_path(spark, folder, "churn"), model_path(spark, folder, "clv")
-    churn_model(spark, folder)
-    clv_model(spark, folder)
+    """Fit and save both models, and score with what a new session loads from the files."""
+    train_churn_model(spark, folder)
+    train_clv_model(spark, folder)
     fresh = spark.newSession()
-    reloaded_churn = models.load_model(churn_path)
-    reloaded_clv = models.load_model(clv_path)
+    reloaded_churn, reloaded_clv = churn_model(fresh, folder), clv_model(fresh, folder)
     subscribers = read_table(fresh, folder, "subscribers")
     both = models.score_both(reloaded_churn, reloaded_clv, subscribers)
     return both.select("customer_id", "churn_probability", "predicted_clv")
