@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.grams import shingles
-from churnkit.llm.similar_sets import partition_keys, shared_key_clusters, similar_sets
+from churnkit.llm.similar_sets import band_keys, partition_keys, shared_key_clusters, similar_sets
 from churnkit.llm.tables import stored
 
 
+#: From this similarity up, blocking keys are sure to find every link.  Below it they would
+#: rest on so few shingles that common passages join most of a corpus; MinHash keys find nearly all links.
+CERTAIN = 90
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, node, n_shingles, component_id): one row for each document.
 
@@ -19,8 +24,9 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     case.  A document is the set of its distinct ``width``-word shingles; a
     shorter one has its whole word sequence as its only shingle.  Documents link
     when their Jaccard similarity is ``percent`` or more, and ``component_id`` is
-    the least doc_id that a document reaches by links, itself included.  Links are
-    exact, whatever the size of a group.
+    the least doc_id that a document reaches by links, itself included.  Each link
+    is verified exactly, whatever the size of a group.  From 90% up none is missed; below, a pair
+    at 80% is missed in one case of 2,500.
 
     A null text, or one without words, has no shingles and links to nothing: its
     component is its own doc_id.  A null doc_id takes part, but is a component's
@@ -30,7 +36,8 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
 
     def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = [partition_keys(shingles(x.as_py(), width), percent) for x in batch["text"]]
+        sets = (shingles(x.as_py(), width) for x in batch["text"])
+        found = [partition_keys(s, percent) if percent >= CERTAIN else band_keys(s) for s in sets]
         return np.concatenate(found), np.repeat(batch["node"].to_numpy(), [len(x) for x in found])
 
     filled = texts.where("text is not null").select("node", "text")

@@ -33,6 +33,9 @@ BLOCK_ROWS = 1000
 BLOCK_BYTES = 16 << 20
 #: Groups beyond the least number, so that a match seldom rests on groups that are empty in both texts.
 SPARE = 2
+#: MinHash values in a band, and bands.
+ROWS, BANDS = 5, 20
+FACTORS = np.random.Generator(np.random.PCG64(13)).integers(1, 2**63, (ROWS * BANDS, 2), dtype=np.uint64) | np.uint64(1)
 #: Lower edges of the size classes.
 CLASSES = np.unique((1.5 ** np.arange(1, 110)).astype(np.uint64).astype(np.int64))
 
@@ -74,6 +77,17 @@ def partition_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def band_keys(grams: np.ndarray) -> np.ndarray:
+    """MinHash keys, of which two sets with a Jaccard similarity of 0.8 share one in 99.96% of cases, and the key of the whole set."""
+    if not len(grams):
+        return grams
+    least = np.array([(grams * a + b).min() for a, b in FACTORS]).reshape(BANDS, ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in least.T:
+        keys = mix(keys * np.uint64(BASE) + column)
+    return np.append(keys, mix(mix(grams).sum(dtype=np.uint64, keepdims=True)))
+
+
 def _fold(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each key once with its least node; and edges to that from the key's other nodes."""
     order = np.lexsort((nodes, keys))
