@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +44,8 @@ class Pieces:
         self.byte = {int(self.text[k][3:5], 16): k for k in every if model.is_byte(k)}
         self.value = {k: b for b, k in self.byte.items()}
         self.score = {self.text[k]: (model.get_score(k), k) for k in every if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))}
-        self.begun = {p[:n] for p in self.score for n in range(1, len(p) + 1)}
+        #: The score of each piece, and None for what only begins pieces.
+        self.begun = dict.fromkeys(p[:n] for p in self.score for n in range(1, len(p) + 1)) | {p: s for p, (s, _) in self.score.items()}
         self.reach = max(map(len, self.score))
         if any(CUT.search(p, 1) for p in self.score):
             raise ValueError("the vocabulary has pieces that span several words")
@@ -53,17 +55,19 @@ class Pieces:
         """Best scores at all positions, and where the last piece began, for pieces that begin from ``begin`` to before ``end``."""
         best, back = [NEVER] * (len(text) + 1), [-1] * (len(text) + 1)
         best[begin] = 0.0
+        find, stop = self.begun.get, len(text) + 1
         for i in range(begin, end):
-            if best[i] == NEVER:
+            here = best[i]
+            if here == NEVER:
                 continue
-            for j in range(i + 1, len(text) + 1):
-                piece = text[i:j]
-                if piece not in self.begun:
+            for j in range(i + 1, stop):
+                value = find(text[i:j], False)
+                if value is False:
                     break
-                if piece in self.score and best[i] + self.score[piece][0] > best[j]:
-                    best[j], back[j] = best[i] + self.score[piece][0], i
-            if text[i] not in self.score and best[i] + UNKNOWN > best[i + 1]:
-                best[i + 1], back[i + 1] = best[i] + UNKNOWN, i
+                if value is not None and here + value > best[j]:
+                    best[j], back[j] = here + value, i
+            if text[i] not in self.score and here + UNKNOWN > best[i + 1]:
+                best[i + 1], back[i + 1] = here + UNKNOWN, i
         return best, back
 
     def path(self, text: str, begin: int, end: int, stop: int) -> bytes:
@@ -75,7 +79,7 @@ class Pieces:
         for i, j in zip(cuts[:0:-1], cuts[-2::-1], strict=True):
             found = self.score.get(text[i:j])
             ids += [found[1]] if found else [self.byte[b] for b in text[i:j].encode(errors="replace")]
-        return np.array(ids, "<i4").tobytes()
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def words(self, text: str) -> bytes:
         """Ids of a text that begins with a space and ends before one, or at the end."""
