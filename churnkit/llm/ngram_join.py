@@ -41,9 +41,8 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         return np.concatenate(found), np.repeat(batch["node"].to_numpy(), [len(x) for x in found])
 
     filled = texts.where("text is not null").select("node", "text")
-    grams = F.arrow_udf(lambda column: pa.array([shingles(x.as_py(), width).tobytes() for x in column], pa.binary()), "binary")
     members = filled.join(shared_key_clusters(filled, keys_of), "node").dropDuplicates(["node"])
-    roots = similar_sets(members.select("node", F.col("root").alias("cluster"), grams("text").alias("grams")), percent)
+    roots = similar_sets(members.select("node", F.col("root").alias("cluster"), F.col("text").alias("data")), percent, lambda text: shingles(text, width))
     count = F.arrow_udf(lambda column: pa.array([len(shingles(x.as_py(), width)) for x in column], pa.int64()), "long")
     counted = stored(texts.select("doc_id", "node", count("text").alias("n_shingles")), "counted").join(roots, "node", "left")
     named = stored(counted.select("doc_id", "node", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")), "named")

@@ -8,7 +8,7 @@ product to where links can be:
 1. Each text gets blocking keys, chosen so that similar texts share one
    (``partition_keys`` guarantees it, MinHash bands make it likely).
 2. Texts with shared keys form clusters.  Small clusters are packed together and
-   large ones cut into blocks, one task for each pair of blocks.
+   large ones cut into blocks.
 3. A task multiplies its rows, drops pairs that their set sizes rule out, and
    returns one edge to a representative for each linked text, not all pairs.
 """
@@ -19,11 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
-from churnkit.llm.grams import BASE, mix, shingles
+from churnkit.llm.grams import BASE, mix
 from churnkit.llm.tables import stored
 
 #: Gives the blocking keys of a batch of rows, and for each key the node that has it.
@@ -31,6 +31,8 @@ Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_ROWS = 1000
 BLOCK_BYTES = 16 << 20
+#: Sets of a large cluster, on average, that each of its blocks is compared with at first.
+PIVOTS = 16
 #: Groups beyond the least number, so that a match seldom rests on groups that are empty in both texts.
 SPARE = 2
 #: MinHash values in a band, and bands.
@@ -134,61 +136,115 @@ def shared_key_clusters(rows: DataFrame, keys_of: Keyed) -> DataFrame:
     return components(blocks.groupBy("part").applyInArrow(joined, "a long, b long"))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the index of a representative of its component under similarity of ``percent`` or more."""
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all spans, one span after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def linked(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the index of a representative of its component under similarity of ``percent`` or more.
+
+    Sets with equal numbers in ``known`` are in one component from the start.  Overlaps are only
+    counted between components, so a large group of near copies costs little more than reading it.
+    """
     sizes = np.array([len(x) for x in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     flat = np.concatenate([sets[k] for k in order])
     owner = np.repeat(np.arange(len(sets)), sizes)
     by = np.argsort(flat, kind="stable")
-    first = np.concatenate(([True], flat[by][1:] != flat[by][:-1]))
+    first = np.concatenate(([True], flat[by][1:] != flat[by][:-1]))[: len(flat)]
     starts = np.flatnonzero(first)
     lengths = np.diff(np.append(starts, len(flat)))
     column = np.empty(len(flat), np.int64)
     column[by] = np.cumsum(first) - 1
-    rows = owner[by]
+    rows, inside = owner[by], np.zeros(len(starts), bool)
     root, begins = np.arange(len(sets)), np.concatenate(([0], np.cumsum(sizes)))
+    if known is not None:
+        _, at, which = np.unique(known[order], return_index=True, return_inverse=True)
+        root = at[which]
     for x in range(len(sets) - 1):
         last = np.searchsorted(sizes, sizes[x] * 100 // percent, "right")  # larger sets can't be similar
+        other = np.flatnonzero(root[x + 1 : last] != root[x]) + x + 1
         mine = column[begins[x] : begins[x + 1]]
         mine = mine[lengths[mine] > 1]
-        if last <= x + 1 or not len(mine):
+        if not len(other) or not len(mine):
             continue
-        many = lengths[mine]
-        at = np.arange(many.sum()) + np.repeat(starts[mine] - np.cumsum(many) + many, many)
-        shared = np.bincount(rows[at], minlength=len(sets))[x + 1 : last]
-        near = np.flatnonzero(100 * shared >= percent * (sizes[x] + sizes[x + 1 : last] - shared)) + x + 1
-        merged = np.unique(root[np.append(near, x)])
-        if len(merged) > 1:
+        many, theirs = lengths[mine], sizes[other]
+        if theirs.sum() < many.sum():  # few sets are left: look through them rather than through the columns
+            inside[mine] = True
+            total = np.concatenate(([0], np.cumsum(inside[column[_spans(begins[other], theirs)]])))
+            inside[mine] = False
+            ends = np.cumsum(theirs)
+            shared = total[ends] - total[ends - theirs]
+        else:
+            shared = np.bincount(rows[_spans(starts[mine], many)], minlength=len(sets))[other]
+        near = other[100 * shared >= percent * (sizes[x] + theirs - shared)]
+        if len(near):
+            merged = np.unique(root[np.append(near, x)])
             root[np.isin(root, merged)] = merged[0]
     found = np.empty(len(sets), np.int64)
     found[order] = order[root]
     return found
 
 
-def similar_sets(members: DataFrame, percent: int) -> DataFrame:
+def unpacked(value: bytes) -> np.ndarray:
+    """A set that was stored as its sorted numbers, 8 bytes each."""
+    return np.frombuffer(value, np.uint64)
+
+
+def similar_sets(members: DataFrame, percent: int, set_of: Callable[[bytes | str], np.ndarray] = unpacked) -> DataFrame:
     """(node, root) for each set with a similar one in its cluster, directly or through others.
 
-    ``members`` has the columns ``node`` (once each), ``cluster`` and ``grams``
-    (the set's sorted numbers, 8 bytes each).  ``percent`` is the least Jaccard
+    ``members`` has the columns ``node`` (once each), ``cluster`` and ``data``, from which
+    ``set_of`` gives the set's sorted numbers.  ``percent`` is the least Jaccard
     similarity of a link; it is computed exactly.
-    """
-    members = stored(members.select("node", "cluster", "grams"), "members")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.length("grams")).alias("bytes"))
-    sizes = stored(sizes.select("cluster", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("parts")), "clusters")
-    total = members.agg(F.count("*"), F.sum(F.length("grams"))).first()
-    bins = 1 + max(total[0] // (BLOCK_ROWS // 4), (total[1] or 0) // (BLOCK_BYTES // 4))
 
-    placed = members.join(sizes, "cluster")
-    packed = placed.where("parts = 1").select(F.lit(None).cast("long").alias("cluster"), F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("i"), F.lit(-1).cast("long").alias("j"), "node", "grams")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
-    cut = placed.where("parts > 1").select("cluster", "node", "grams", part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part <> other")
-    cut = cut.select("cluster", F.least("part", "other").cast("long").alias("i"), F.greatest("part", "other").cast("long").alias("j"), "node", "grams")
+    A large cluster is first compared within its blocks and with a few pivots that every block
+    gets.  That joins most near copies of one text.  Then only the sets outside the cluster's
+    largest component are compared across blocks, so the work grows with the cluster and not with
+    its square, unless most of its sets are alike in keys only.
+    """
 
     def product(table: pa.Table) -> pa.Table:
-        ids = table["node"].to_numpy()
-        root = ids[linked([np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]], percent)]
-        return pa.table({"a": ids[ids != root], "b": root[ids != root]})
+        known = table["known"].to_numpy()
+        root = known[linked([set_of(x.as_py()) for x in table["data"]], percent, known)]
+        edges = np.unique(np.stack((known, root))[:, known != root], axis=1)
+        return pa.table({"a": edges[0], "b": edges[1]})
 
-    return components(packed.union(cut).groupBy("cluster", "i", "j").applyInArrow(product, "a long, b long"))
+    def compared(blocks: DataFrame) -> DataFrame:
+        return blocks.select("cluster", "i", "j", "known", "data").groupBy("cluster", "i", "j").applyInArrow(product, "a long, b long")
+
+    def blocks(rows: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+
+    members = stored(members.select("node", "cluster", F.octet_length("data").cast("long").alias("size"), "data"), "members")
+    total = members.agg(F.count("*"), F.sum("size")).first()
+    bins = 1 + max(total[0] // (BLOCK_ROWS // 4), (total[1] or 0) // (BLOCK_BYTES // 4))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    large = stored(sizes.select("cluster", "n", blocks(F.col("n"), F.col("size")).alias("parts")).where("parts > 1"), "large-clusters")
+
+    placed = members.join(large, "cluster", "left").withColumn("known", F.col("node"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    packed = placed.where("parts is null").select(F.lit(None).cast("long").alias("cluster"), F.pmod(F.xxhash64("cluster"), F.lit(bins)).cast("int").alias("i"), F.lit(0).alias("j"), "known", "data")
+    pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("n")) < PIVOTS
+    everywhere = F.when(pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
+    within = placed.where("parts > 1").select("cluster", F.explode(everywhere).alias("i"), F.lit(0).alias("j"), "known", "data")
+    joined = components(compared(packed.union(within)))
+    if large.isEmpty():
+        return joined
+
+    known = members.select("node", "cluster", "size").join(large, "cluster").join(joined, "node", "left")
+    known = stored(known.select("node", "cluster", "size", "parts", F.coalesce("root", "node").alias("known")), "known")
+    groups = known.groupBy("cluster", "known").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    rest = groups.groupBy("cluster").agg(F.max(F.struct("n", "known", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    rest = rest.select("cluster", F.col("main.known").alias("main"), blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("rests")).where("rests > 0")
+
+    # Blocks of the rest come first; each meets every other block, and those of the largest component don't meet each other.
+    aside = F.col("known") != F.col("main")
+    block = F.when(aside, F.pmod(F.xxhash64("node"), F.col("rests"))).otherwise(F.col("rests") + part).cast("int")
+    last = F.when(aside, F.col("rests") + F.col("parts") - 1).otherwise(F.col("rests") - 1)
+    spots = known.join(rest, "cluster").select("node", "cluster", "known", block.alias("block"), last.alias("last"))
+    across = members.select("node", "data").join(spots, "node").select("*", F.explode(F.sequence(F.lit(0), "last")).alias("other")).where("block <> other")
+    across = across.select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "known", "data")
+    return components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(across)))

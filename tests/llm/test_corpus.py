@@ -22,7 +22,7 @@ from churnkit.llm.passages import repeated_passages
 from churnkit.llm.personal_data import find_personal_data, patterned, personal_spans
 from churnkit.llm.quality import isotonic, score_quality
 from churnkit.llm.sharding import read_slot_map, rebalanced, shard_by_bytes
-from churnkit.llm.similar_sets import linked, partition_keys
+from churnkit.llm.similar_sets import linked, partition_keys, similar_sets
 from churnkit.llm.token_counts import token_counts
 from churnkit.llm.token_files import TokenFile, read_token_files, write_token_files
 from churnkit.llm.unigram import SPACE, Pieces, encode_documents, settled
@@ -110,6 +110,38 @@ def test_blocked_product_matches_all_pairs():
                 assert roots[i] == roots[j]
 
 
+def test_known_components_are_kept_and_extended():
+    sets = [shingles(" ".join(changed(made_up(1, 60), s, s % 9)), 3) for s in range(40)]
+    known = np.array([k % 13 if k < 26 else k for k in range(40)])
+    root = linked(sets, 80, known)
+    near = {(i, j) for i in range(40) for j in range(i) if known[i] == known[j] or jaccard(sets[i], sets[j]) >= 80}
+    assert same_groups(root, near)
+
+
+def test_large_clusters_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("churnkit.llm.similar_sets.BLOCK_ROWS", 10)
+    monkeypatch.setattr("churnkit.llm.similar_sets.PIVOTS", 2)
+    sets = [shingles(" ".join(changed(made_up(s % 3 and 1, 60), s, s % 8)), 3) for s in range(150)]
+    sets += [shingles(" ".join(made_up(s, 40)), 3) for s in range(200, 230)]
+    rows = [(k, int(k % 50 == 0), x.tobytes()) for k, x in enumerate(sets)]
+    found = dict(similar_sets(spark.createDataFrame(rows, "node long, cluster long, data binary"), 80).collect())
+    near = {(i, j) for i in range(len(sets)) for j in range(i) if rows[i][1] == rows[j][1] and jaccard(sets[i], sets[j]) >= 80}
+    assert same_groups(np.array([found.get(k, k) for k in range(len(sets))]), near)
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    shared = len(np.intersect1d(a, b))
+    return 100 * shared / (len(a) + len(b) - shared)
+
+
+def same_groups(root: np.ndarray, links: set[tuple[int, int]]) -> bool:
+    """Whether equal roots are just what links connect."""
+    group = np.arange(len(root))
+    for i, j in links:
+        group[group == group[i]] = group[j]
+    return len(set(zip(root.tolist(), group.tolist(), strict=True))) == len(set(root.tolist())) == len(set(group.tolist()))
+
+
 def test_drop_similar_keeps_one_of_each_group(docs, none):
     kept = drop_similar(docs)
     assert kept.columns == docs.columns
