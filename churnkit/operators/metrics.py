@@ -8,12 +8,16 @@ orders a whole version in one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero, not_missing
 from churnkit.operators.dedup import latest_scores
-from churnkit.operators.ranking import running_totals
+from churnkit.operators.ranking import ranges_for, running_totals
+from churnkit.session import work_dir
 
 GROUP = "model_version"
 
@@ -133,24 +137,39 @@ def _auc_from_counts(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def roc_auc(rows: DataFrame, buckets: int = 64) -> DataFrame:
-    """Share of (positive, negative) pairs ranked correctly, ties counting half."""
-    return _auc_from_counts(_score_counts(rows), buckets)
+def _stored_counts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Class counts per distinct score, computed once, and the number of value ranges that suits them."""
+    work_dir(rows.sparkSession)  # names the checkpoint folder where a local session has none
+    counts = _score_counts(rows).checkpoint()
+    return counts, ranges_for(counts.count())
+
+
+def roc_auc(rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Share of (positive, negative) pairs ranked correctly, ties counting half.
+
+    Without ``buckets``, the number of distinct scores decides how many value ranges there are.
+    """
+    counts, suited = _stored_counts(rows)
+    return _auc_from_counts(counts, buckets or suited)
 
 
-def approx_roc_auc(rows: DataFrame, bins: int = 10000) -> DataFrame:
-    """ROC area from scores rounded into ``bins`` equal bins of [0, 1].
+def approx_roc_auc(rows: DataFrame, bins: int = 2000) -> DataFrame:
+    """ROC area from scores in bins of nearly equal row counts, cut at each version's quantiles.
 
-    Class counts stay exact; only scores within one bin become ties.  The
-    bin table has at most ``bins + 1`` rows per version, so it needs no ranges.
+    Class counts stay exact; only scores within one bin become ties, wherever the
+    scores crowd.  A score that is itself a quantile has a bin of its own.  The
+    bin table has a few thousand rows per version, so it needs no ranges.
     """
-    binned = rows.withColumn("score", F.floor(F.col("score") * bins) / bins)
-    return _auc_from_counts(_score_counts(binned), 1)
+    quantiles = F.percentile_approx("score", [k / bins for k in range(1, bins)], 10 * bins)
+    cuts = {cut for row in rows.groupBy(GROUP).agg(quantiles.alias("cuts")).collect() for cut in row["cuts"] or ()}
+    splits = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    binned = Bucketizer(splits=splits, inputCol="score", outputCol="_bin").transform(rows)
+    return _auc_from_counts(_score_counts(binned.select(GROUP, "label", F.col("_bin").alias("score"))), 1)
 
 
-def roc_curve(rows: DataFrame, buckets: int = 64) -> DataFrame:
+def roc_curve(rows: DataFrame) -> DataFrame:
     """(fpr, tpr) at every distinct score per version, plus the (0, 0) start at +Infinity."""
-    counts = _score_counts(rows)
+    counts, buckets = _stored_counts(rows)
     totals = counts.groupBy(GROUP).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where(
         (F.col("P") > 0) & (F.col("N") > 0)
     )

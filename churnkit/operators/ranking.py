@@ -30,7 +30,7 @@ def ranges_for(rows: int) -> int:
 
 def _range_splits(df: DataFrame, value: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(value, probs, 0.001) if buckets > 1 else []
+    cuts = df.approxQuantile(value, probs, min(0.001, 0.25 / buckets)) if buckets > 1 else []
     inner = sorted({float(c) for c in cuts if c is not None}) or [0.0]
     return [float("-inf"), *inner, float("inf")]
 

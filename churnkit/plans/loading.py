@@ -10,6 +10,7 @@ carries is then stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from churnkit.sources.tables import (
     write_version,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadResult:
@@ -57,7 +60,8 @@ def seed_subscribers(
 
     ``raw`` holds the 21 text columns plus file_name, row_no and received_at.
     The new version is committed only after it is completely written; on any
-    failure the previous version stays the newest committed one.
+    failure the previous version stays the newest committed one.  The numbers of
+    inserted accounts and rejected rows are returned and logged.
     """
     stored = create_subscribers_table(spark, table_location)
     before = stored.count()
@@ -69,4 +73,5 @@ def seed_subscribers(
     table_version = write_version(table, table_location)
     after = read_version(spark, table_location, table_version).count()
     rejected = read_version(spark, quarantine_location, quarantine_version).count()
+    log.info("%s: version %d, %d accounts inserted, %d rows rejected", table_location, table_version, after - before, rejected)
     return LoadResult(table_version, quarantine_version, after - before, rejected)

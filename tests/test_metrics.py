@@ -59,6 +59,15 @@ def test_roc_auc_matches_pairwise_count_with_many_ranges(spark):
     assert abs(approx - got) <= 0.002 * got
 
 
+def test_approximate_roc_auc_holds_where_scores_crowd(spark):
+    rng = random.Random(4)
+    labels = [int(rng.random() < 0.3) for _ in range(6000)]
+    scores = [rng.betavariate(3 if label else 1, 3) * 3e-4 if k % 5 else 1e-4 for k, label in enumerate(labels)]
+    rows = eval_rows(spark, labels, scores)
+    exact = roc_auc(rows).first()["roc_auc"]
+    assert abs(approx_roc_auc(rows).first()["roc_auc"] - exact) <= 0.002 * exact
+
+
 def test_roc_curve_points(spark):
     rows = eval_rows(spark, [0, 0, 1, 1], [0.1, 0.5, 0.5, 0.9])
     pts = sorted(((r["threshold"], r["fpr"], r["tpr"]) for r in roc_curve(rows).collect()), reverse=True)
