@@ -13,10 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnkit.functions.features import wall_clock
 from churnkit.operators.conform import REJECT_REASON, conformed_columns, with_reject_reason
 from churnkit.operators.dedup import keep_by_order
+from churnkit.session import work_dir
 from churnkit.sources.schema import SUBSCRIBER_COLUMNS, SUBSCRIBERS_SCHEMA
 
 # Order that picks the winning row when a new key arrives several times.
@@ -86,15 +88,29 @@ def next_id(stored: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def numbered(rows: DataFrame, first_id: int) -> DataFrame:
+    """``rows`` with an ``id`` that counts up from ``first_id``.
+
+    The rows are checkpointed with their partition and their place in it, so
+    that both stay as they are.  One count per partition then gives the id at
+    which each partition starts; no task sees more than its own rows.
+    """
+    work_dir(rows.sparkSession)
+    placed = rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.checkpoint()
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    starts = counts.select("_part", (F.lit(first_id).cast("bigint") + before - F.col("_first")).alias("_shift"))
+    return placed.join(F.broadcast(starts), "_part").withColumn("id", F.col("_place") + F.col("_shift")).drop("_part", "_place", "_shift")
+
+
 def as_new_subscribers(
     new_rows: DataFrame, load_time: F.Column | dt.datetime | None, first_id: int = 1
 ) -> DataFrame:
     """Conformed new rows shaped as subscriber rows stamped with the load time.
 
-    Ids start at ``first_id`` and add Spark's monotonically increasing id
-    (partition index in the high bits, row position in the low bits), so they
-    are unique without a global sequence or a single-task numbering; gaps are
-    expected.  ``load_time=None`` stamps each row with its own received_at.
+    Ids run from ``first_id`` without gaps.  ``load_time=None`` stamps each row
+    with its own received_at.
     """
     if load_time is None:
         created = F.col("received_at")
@@ -102,8 +118,8 @@ def as_new_subscribers(
         created = wall_clock(load_time)
     else:
         created = load_time
-    filled = new_rows.select(
-        (F.lit(first_id).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
+    filled = numbered(new_rows, first_id).select(
+        "id",
         *[F.col(c) for c in new_rows.columns if c in SUBSCRIBER_COLUMNS and c != "customer_id"],
         F.col("customer_id"),
         created.cast("timestamp_ntz").alias("created_at"),

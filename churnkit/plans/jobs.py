@@ -3,16 +3,15 @@
 Every function takes a Spark session and the folder holding the input tables
 (``<folder>/<table>.parquet``) and returns a DataFrame.  Jobs that write (table
 versions, quarantines, model artifacts) write below the session's work folder
-(``spark.checkpoint.dir``).  Model artifacts are kept per input folder, so the
-scoring jobs load the model the training job saved and train it only when no
-artifact exists yet.
+(``spark.checkpoint.dir``).  Model artifacts are kept per subscribers table as it
+was when they were trained: scoring jobs load the saved model, and fail when there
+is none or the table has been written again since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from churnkit.operators import conform, dedup, encoders, features, load, lookups
 from churnkit.plans import loading, models
 from churnkit.plans.segmentation import SegmentModel, train_segments as fit_segments
 from churnkit.session import work_dir
-from churnkit.sources.tables import path_exists, read_table, read_version, write_version
+from churnkit.sources.tables import path_exists, read_table, read_version, table_fingerprint, table_path, write_version
 from churnkit.sources.workbooks import parse_workbooks
 
 # Load time stamped on accounts inserted by the batch load jobs.
@@ -35,19 +34,15 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _folder_key(folder: str) -> str:
-    qualified = folder if ":" in folder.split("/")[0] else os.path.abspath(folder)
-    return hashlib.md5(qualified.encode()).hexdigest()[:16]
-
-
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return work_dir(spark, f"runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
 def model_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the artifact of one model trained on one input folder lives."""
-    return work_dir(spark, f"models/{_folder_key(folder)}/{name}")
+    """Where the artifact of one model trained on the folder's present subscribers lives."""
+    trained_on = table_fingerprint(spark, table_path(folder, "subscribers"))
+    return work_dir(spark, f"models/{hashlib.md5(trained_on.encode()).hexdigest()[:16]}/{name}")
 
 
 def _artifact_ready(spark: SparkSession, path: str, staged: bool = True) -> bool:
@@ -134,6 +129,16 @@ def export_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(matrix.schema).option("header", True).csv(location)
 
 
+def feature_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of the subscribers before and after feature work: stage, rows, columns."""
+    stages = {"subscribers": _t(spark, folder, "subscribers"), "features": churn_feature_matrix(spark, folder)}
+    before, after = (
+        frame.agg(F.lit(stage).alias("stage"), F.count("*").alias("rows"), F.lit(len(frame.columns)).alias("columns"))
+        for stage, frame in stages.items()
+    )
+    return before.unionByName(after)
+
+
 def segment_points(spark: SparkSession, folder: str) -> DataFrame:
     """Tenure, charges and stored segment per subscriber, for the segment scatter chart."""
     return features.segment_points(_t(spark, folder, "subscribers"))

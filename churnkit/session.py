@@ -8,7 +8,6 @@ and only set here when a local session has none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -53,12 +52,3 @@ def work_dir(spark: SparkSession, sub: str | None = None) -> str:
         root = sc.getCheckpointDir()
     root = root.rstrip("/")
     return f"{root}/{sub}" if sub else root
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a folder when the path is on the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path

@@ -37,6 +37,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def table_fingerprint(spark: SparkSession, location: str) -> str:
+    """A text that changes when a table moves or is written again: its full path, size, files and write time."""
+    fs, path, _ = _fs_and_path(spark, location)
+    content, status = fs.getContentSummary(path), fs.getFileStatus(path)
+    return f"{fs.makeQualified(path)} {content.getLength()} {content.getFileCount()} {status.getModificationTime()}"
+
+
 def committed_versions(spark: SparkSession, location: str) -> list[int]:
     """Version numbers under a table location whose write committed."""
     fs, path, jvm = _fs_and_path(spark, location)

@@ -10,7 +10,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnkit.operators.load import DuplicateNewKeyError, append_new_accounts, insert_if_absent
+from churnkit.operators.load import DuplicateNewKeyError, append_new_accounts, insert_if_absent, numbered
 from churnkit.operators.conform import conform_extract
 from churnkit.plans.loading import adopt_table, seed_subscribers
 from churnkit.sources.schema import RAW_HEADERS, SUBSCRIBER_COLUMNS
@@ -233,3 +233,9 @@ def test_workbook_folder_reads_every_file(spark, small, tmp_path):
     from_folder = read_workbook_folder(spark, str(tmp_path)).drop("received_at")
     from_table = parse_workbooks(table).drop("received_at")
     assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_new_ids_have_no_gaps(spark):
+    rows = spark.range(0, 1000, 1, 7).where("id % 3 = 0 or id > 900").withColumnRenamed("id", "key")
+    assert sorted(r["id"] for r in numbered(rows, 51).collect()) == list(range(51, 51 + rows.count()))
+    assert numbered(rows.where("false"), 51).count() == 0

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
 from churnkit.operators.metrics import regression_metrics, roc_auc
 from churnkit.operators.sampling import class_quotas
-from churnkit.plans import models
-from churnkit.sources.tables import read_table
+from churnkit.plans import jobs, models
+from churnkit.sources.tables import read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +117,48 @@ def test_top_importances(churn):
     assert math.isclose(total, 1.0, rel_tol=1e-9)
     names = model.stages[0].feature_names()
     assert all(name in names for name, _, _ in top)
+
+
+def test_write_back_fills_predictions_and_nothing_else(subscribers, churn, clv):
+    updated = models.write_back_predictions(churn[0], clv[0], subscribers)
+    assert updated.columns == subscribers.columns
+    filled = ["predicted_churn", "predicted_clv"]
+    assert updated.where("predicted_churn is null or predicted_clv is null").count() == 0
+    kept, before = updated.drop(*filled), subscribers.drop(*filled)
+    assert kept.exceptAll(before).isEmpty() and before.exceptAll(kept).isEmpty()
+
+
+def test_compared_models_are_ranked_within_each_task(subscribers, churn, clv):
+    rows = models.compare_models(subscribers, churn[0], clv[0], trees=5).collect()
+    for task, metric in (("churn", "roc_auc"), ("clv", "r2")):
+        ranked = sorted((r for r in rows if r["task"] == task), key=lambda r: r["rank"])
+        assert {r["model"] for r in ranked} == {"boosted_trees", "random_forest", "linear"}
+        assert {r["metric"] for r in ranked} == {metric}
+        values = [r["value"] for r in ranked]
+        assert values == sorted(values, reverse=True)
+        assert [r["rank"] for r in ranked] == [1 + sum(v > r["value"] for v in values) for r in ranked]
+
+
+def test_scoring_jobs_need_a_model_of_the_present_table(spark, subscribers, churn, tmp_path):
+    folder = str(tmp_path)
+    subscribers.write.parquet(table_path(folder, "subscribers"))
+    with pytest.raises(FileNotFoundError):
+        jobs.score_churn(spark, folder)
+    models.save_model(churn[0], jobs.model_path(spark, folder, "churn"))
+    assert jobs.score_churn(spark, folder).count() == subscribers.count()
+    subscribers.limit(10).write.mode("append").parquet(table_path(folder, "subscribers"))
+    with pytest.raises(FileNotFoundError):
+        jobs.score_churn(spark, folder)
+
+
+def test_chart_data_has_every_series(spark, small, subscribers, churn):
+    models.save_model(churn[0], jobs.model_path(spark, small, "churn"))
+    charts = {r["chart"]: r["count"] for r in jobs.chart_data(spark, small).groupBy("chart").count().collect()}
+    assert set(charts) == {"roc", "confusion_matrix", "importance", "segments"}
+    assert (charts["confusion_matrix"], charts["importance"], charts["segments"]) == (4, 15, subscribers.count())
+
+
+def test_feature_shapes(spark, small, subscribers):
+    shapes = {r["stage"]: (r["rows"], r["columns"]) for r in jobs.feature_shapes(spark, small).collect()}
+    assert shapes["subscribers"] == (subscribers.count(), len(subscribers.columns))
+    assert shapes["features"] == (subscribers.count(), len(jobs.churn_feature_matrix(spark, small).columns))
