@@ -229,6 +229,21 @@ def test_repeated_passages_are_found_inside_lines_and_when_changed(spark):
     assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").where("false")).count() == 0
 
 
+def test_repeated_runs_need_no_line_or_sentence_ends(spark):
+    run, lines = made_up(70, 60), made_up(71, 60)
+    short = "\n".join(" ".join(lines[k : k + 6]) for k in range(0, 60, 6))
+    other = [" ".join(made_up(s, 30)) for s in range(80, 88)]
+    rows = [(1, f"{other[0]} {' '.join(run)} {other[1]}."), (2, f"é {other[2]} {' '.join(run)} {other[3]}."), (3, f"{other[4]}\n{short}\n{other[5]}"), (None, f"{other[6]} {' '.join(lines)} {other[7]}")]
+    rows += [(5, "\n".join(["five words in each line"] + [f"w{k} x{k} y{k}" for k in range(9)]))] * 2 + [(6, f"{' '.join(made_up(90, 25))} between {' '.join(made_up(90, 25))}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    spans = {(r.doc_id, r.removed): texts[r.doc_id][r.start : r.end].split() for r in found}
+    assert spans[1, False] == spans[2, True] == run
+    assert spans[3, False] == spans[None, True] == lines
+    assert spans[6, False] == spans[6, True] == made_up(90, 25)
+    assert {r.doc_id for r in found if r.start == 0} == {5, 6}
+
+
 ODD = ["a", "B", "é", " ", "  ", "\n", "\t", "'s", "'S", "!", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "12", "Σ", " ", "é", "漢", "😀", ".", "\x1c", "don't", "\r\n"]
 
 
