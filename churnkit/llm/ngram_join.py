@@ -18,7 +18,7 @@ CERTAIN = 90
 
 
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, node, n_shingles, component_id): one row for each document.
+    """(doc_id, node, n_shingles, root, component_id): one row for each document.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower
     case.  A document is the set of its distinct ``width``-word shingles; a
@@ -31,7 +31,8 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     A null text, or one without words, has no shingles and links to nothing: its
     component is its own doc_id.  A null doc_id takes part, but is a component's
     name only if all its ids are null.  Repeated rows all come back.  Columns
-    other than doc_id and text are ignored.  ``node`` identifies the text.
+    other than doc_id and text are ignored.  ``node`` identifies the text, and ``root`` the
+    component also where doc_ids are null or repeat; it is null without shingles.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
 
@@ -47,17 +48,17 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     counted = stored(texts.select("doc_id", "node", count("text").alias("n_shingles")), "counted").join(roots, "node", "left")
     named = stored(counted.select("doc_id", "node", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")), "named")
     least = stored(named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")), "least")
-    return named.join(least, "root", "left").select("doc_id", "node", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return named.join(least, "root", "left").select("doc_id", "node", "n_shingles", "root", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each component the row with the least doc_id stays.
 
-    All columns are kept.  Documents without words all stay.  Of rows with the
-    same doc_id and component, one text stays.
+    All columns are kept.  Documents without words all stay.  A null doc_id counts as
+    larger than all others.  Of rows with the same doc_id and component, one text stays.
     """
     found = ngram_components(docs, width, percent)
-    other = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    other = found.where("n_shingles > 0").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "node")).alias("first"))
     stay = other.select(F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"))
     stay = stay.union(found.where("n_shingles = 0").select("doc_id", "node")).distinct()
     return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_id"]) & (F.xxhash64(docs["text"]) == stay["_node"]), "left_semi")
@@ -66,4 +67,4 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 def document_ngram_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 90% of their three-word shingles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return ngram_components(docs, 3, 90).drop("node")
+    return ngram_components(docs, 3, 90).drop("node", "root")

@@ -150,6 +150,13 @@ def test_drop_similar_keeps_one_of_each_group(docs, none):
     assert drop_similar(none).count() == 0
 
 
+def test_drop_similar_keeps_unlike_texts_with_null_or_repeated_ids(spark):
+    unlike = [" ".join(made_up(s, 40)) for s in range(100, 105)]
+    rows = [(None, unlike[0]), (None, unlike[1]), (7, unlike[2]), (7, unlike[3]), (None, unlike[4]), (8, unlike[4] + " more")]
+    kept = drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([*unlike[:4], unlike[4] + " more"])
+
+
 @pytest.mark.parametrize("mark", [F.xxhash64, lambda block: F.octet_length(block).cast("long")], ids=["hash", "blocks that share marks"])
 def test_copies_match_grouping_by_text(docs, texts, mark):
     groups: dict[str, list] = {}
