@@ -1,13 +1,13 @@
 """Encoding of texts as pieces of a SentencePiece vocabulary, and decoding.
 
-The encoding of a text is its cut into pieces with the largest sum of scores: a
-best path, which max-plus algebra computes.  A giant text is split into chunks.  A
+A vocabulary made for merging pairs encodes each word by its merges, in the order of
+their scores.  No merge reaches across words, so a giant text is split between words.
+
+With a unigram vocabulary the encoding of a text is its cut into pieces with the largest
+sum of scores: a best path, which max-plus algebra computes.  A giant text is split into chunks.  A
 state at a chunk's edge is how far a piece reaches across it, and each chunk gives
 a matrix of best scores from the states at its start to those at its end.  The
 product of the matrices settles the states; then each chunk finds its own path.
-
-Scores are read as a unigram model reads them.  For a vocabulary that was made for
-merging pairs the ids may thus differ from those of merging; they decode alike.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from churnkit.llm.tables import stored
 
@@ -32,10 +32,18 @@ UNKNOWN = -1e10
 SPACE = "▁"
 #: A space that begins a run of spaces.  No piece reaches across one from the left.
 CUT = re.compile(f"(?<!{SPACE}){SPACE}")
+#: The same in a text whose spaces are not marked yet.
+BREAK = re.compile(f"(?<![ {SPACE}]) ")
+
+
+def has_merges(model: SentencePieceProcessor) -> bool:
+    """Whether a model encodes by merging pairs."""
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    return proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
 
 
 class Pieces:
-    """A vocabulary with the best paths of words that were asked for before."""
+    """A vocabulary with the ids of words that were asked for before."""
 
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
@@ -49,6 +57,7 @@ class Pieces:
         self.reach = max(map(len, self.score))
         if any(CUT.search(p, 1) for p in self.score):
             raise ValueError("the vocabulary has pieces that span several words")
+        self.merging = model if has_merges(model) else None
         self.known: dict[str, bytes] = {}
 
     def paths(self, text: str, begin: int, end: int) -> tuple[list[float], list[int]]:
@@ -86,8 +95,12 @@ class Pieces:
         words = CUT.split(text)[1:]
         if len(self.known) > KNOWN:
             self.known = {}
-        for word in set(words).difference(self.known):
-            self.known[word] = self.path(SPACE + word, 0, len(word) + 1, len(word) + 1)
+        new = [*set(words).difference(self.known)]
+        if self.merging:  # the library puts a space before each word, but none alone
+            found = [ids if word else [self.score[SPACE][1]] for word, ids in zip(new, self.merging.encode(new), strict=True)]
+            self.known.update(zip(new, (struct.pack(f"<{len(ids)}i", *ids) for ids in found), strict=True))
+        else:
+            self.known.update((word, self.path(SPACE + word, 0, len(word) + 1, len(word) + 1)) for word in new)
         return b"".join(map(self.known.__getitem__, words))
 
     def matrix(self, text: str, end: int) -> np.ndarray:
@@ -156,11 +169,12 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
     ``model`` is the path of a SentencePiece model, by default the piece_bpe_32k.model
     in TOKENIZER_DIR.  The ids of a document are those of its chunks in order.
     ``restored`` tells that they decode to the very same text.  A null text counts as
-    empty and gives the one piece that stands for the leading space.  Null doc_ids and
+    empty.  An empty text has no ids if the model merges pairs, and otherwise the one piece
+    that stands for the leading space.  Null doc_ids and
     repeated rows come back as they are; other columns are ignored.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).alias("chunk"), F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
@@ -169,8 +183,21 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                 part = batch.slice(k, 500)
                 texts = part["text"].to_pylist()
                 found = [pieces.words(SPACE + x.replace(" ", SPACE)) for x in texts]
+                if pieces.merging:
+                    found = [ids if x or k else b"" for ids, x, k in zip(found, texts, part["chunk"].to_pylist(), strict=True)]
                 same = [pieces.decode(np.frombuffer(ids, "<i4"))[1:] == x.replace(SPACE, " ") for ids, x in zip(found, texts, strict=True)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([0] * len(same), pa.int32()), _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["chunk"], _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
+
+    def between_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chunks that leave out the space between them, so that each is encoded like a text."""
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                begin, k = 0, 0
+                while begin is not None:
+                    cut = BREAK.search(text, begin + chunk)
+                    part = {"doc_id": doc_id, "chunk": k, "text": text[begin : cut.start() if cut else None]}
+                    yield pa.RecordBatch.from_pylist([part], WORDS)
+                    begin, k = cut and cut.end(), k + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = Pieces(model).reach - 1
@@ -202,13 +229,18 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                 same.append(pieces.decode(np.frombuffer(found[-1], "<i4")) == row["text"][row["begin"] : row["end"] + row["over"]].replace(SPACE, " "))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["chunk"], _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
 
-    short = docs.where(F.length("text") < chunk).mapInArrow(encode, SCHEMA)
+    short = docs.where(F.length("text") < chunk)
+    if has_merges(SentencePieceProcessor(model_file=model)):
+        parts = stored(docs.where(F.length("text") >= chunk).mapInArrow(between_words, "doc_id long, chunk int, text string"), "chunks")
+        return short.union(parts).mapInArrow(encode, SCHEMA)
+    short = short.mapInArrow(encode, SCHEMA)
     giant = stored(docs.where(F.length("text") >= chunk).withColumn("_row", F.monotonically_increasing_id()), "giant")
     parts = stored(giant.mapInArrow(split, "_row long, doc_id long, chunk int, end long, text string"), "chunks")
     states = parts.mapInArrow(matrices, "_row long, chunk int, matrix binary").groupBy("_row").applyInArrow(settle, "_row long, chunk int, begin long, over long")
     return short.union(parts.join(states, ["_row", "chunk"]).select("doc_id", "chunk", "end", "text", "begin", "over").mapInArrow(trace, SCHEMA))
 
 
+WORDS = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("text", pa.string())])
 PARTS = pa.schema([("_row", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32()), ("end", pa.int64()), ("text", pa.string())])
 
 

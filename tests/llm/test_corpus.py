@@ -285,7 +285,7 @@ def test_token_files_hold_the_library_ids_in_order(spark, odd_texts):
         TokenFile(folder, first.path, b"other")
 
 
-def test_pieces_equal_the_library_and_chunks_change_nothing(spark, odd_texts):
+def test_best_paths_equal_the_library_and_chunks_change_nothing(odd_texts, tmp_path):
     model_pb = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     proto = model_pb.ModelProto()
@@ -294,7 +294,10 @@ def test_pieces_equal_the_library_and_chunks_change_nothing(spark, odd_texts):
     proto.trainer_spec.model_type = 1  # the same pieces and scores, read as a unigram model
     for piece in proto.pieces:
         piece.score = max(piece.score, -50000)  # the library adds scores in 32 bits, which larger ones would blur
-    library, pieces = SentencePieceProcessor(model_proto=proto.SerializeToString()), Pieces(path)
+    path = str(tmp_path / "unigram.model")
+    with open(path, "wb") as file:
+        file.write(proto.SerializeToString())
+    library, pieces = SentencePieceProcessor(model_file=path), Pieces(path)
     for word in [*WORDS, "theaatble", "the", "ciónmente", "Ünter"]:
         assert np.frombuffer(pieces.words(SPACE + word), "<i4").tolist() == library.encode(word)
 
@@ -311,6 +314,18 @@ def test_pieces_equal_the_library_and_chunks_change_nothing(spark, odd_texts):
     assert pieces.decode(np.array(giant)) == " " + dict(rows)[9000]
 
 
+def test_merged_pieces_equal_the_library(odd_texts):
+    rows, docs = odd_texts
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    for size in (7, 300):
+        found = {}
+        for r in sorted(encode_documents(docs, path, chunk=size).collect(), key=lambda r: r.chunk):
+            assert r.restored
+            found[r.doc_id] = found.get(r.doc_id, []) + r.ids
+        assert found == {d: library.encode(t or "") for d, t in rows}
+
+
 def test_quality_on_held_out_rows(spark):
     good = [(k, " ".join(made_up(k, 20 + k % 50)) + ".") for k in range(300)]
     bad = [(k, " ".join(w + "!!" for w in made_up(k, 20 + k % 50)).upper()) for k in range(300, 500)]
