@@ -168,7 +168,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
 
     ``model`` is the path of a SentencePiece model, by default the piece_bpe_32k.model
     in TOKENIZER_DIR.  The ids of a document are those of its chunks in order.
-    ``restored`` tells that they decode to the very same text.  A null text counts as
+    ``restored`` tells that they decode to the very same text, which one with the space
+    mark U+2581 does not.  A null text counts as
     empty.  An empty text has no ids if the model merges pairs, and otherwise the one piece
     that stands for the leading space.  Null doc_ids and
     repeated rows come back as they are; other columns are ignored.
@@ -185,7 +186,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                 found = [pieces.words(SPACE + x.replace(" ", SPACE)) for x in texts]
                 if pieces.merging:
                     found = [ids if x or k else b"" for ids, x, k in zip(found, texts, part["chunk"].to_pylist(), strict=True)]
-                same = [pieces.decode(np.frombuffer(ids, "<i4"))[1:] == x.replace(SPACE, " ") for ids, x in zip(found, texts, strict=True)]
+                same = [pieces.decode(np.frombuffer(ids, "<i4"))[1:] == x for ids, x in zip(found, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["chunk"], _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
 
     def between_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +204,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
         reach = Pieces(model).reach - 1
         for batch in batches:
             for row, doc_id, value in zip(*(batch[c].to_pylist() for c in ("_row", "doc_id", "text")), strict=True):
-                text = SPACE + value.replace(" ", SPACE)
+                text = " " + value
                 for k in range(0, len(text), chunk):
                     end = min(chunk, len(text) - k)
                     yield pa.RecordBatch.from_pylist([{"_row": row, "doc_id": doc_id, "chunk": k // chunk, "end": end, "text": text[k : k + end + reach]}], PARTS)
@@ -211,7 +212,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
-            found = [pieces.matrix(x, end).tobytes() for x, end in zip(batch["text"].to_pylist(), batch["end"].to_pylist(), strict=True)]
+            found = [pieces.matrix(x.replace(" ", SPACE), end).tobytes() for x, end in zip(batch["text"].to_pylist(), batch["end"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["chunk"], pa.array(found, pa.binary())], ["_row", "chunk", "matrix"])
 
     def settle(table: pa.Table) -> pa.Table:
@@ -225,8 +226,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
         for batch in batches:
             found, same = [], []
             for row in batch.to_pylist():
-                found.append(pieces.chunk(row["text"], row["end"], row["begin"], row["over"]))
-                same.append(pieces.decode(np.frombuffer(found[-1], "<i4")) == row["text"][row["begin"] : row["end"] + row["over"]].replace(SPACE, " "))
+                found.append(pieces.chunk(row["text"].replace(" ", SPACE), row["end"], row["begin"], row["over"]))
+                same.append(pieces.decode(np.frombuffer(found[-1], "<i4")) == row["text"][row["begin"] : row["end"] + row["over"]])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["chunk"], _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
 
     short = docs.where(F.length("text") < chunk)

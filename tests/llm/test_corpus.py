@@ -326,6 +326,12 @@ def test_merged_pieces_equal_the_library(odd_texts):
         assert found == {d: library.encode(t or "") for d, t in rows}
 
 
+def test_texts_with_space_marks_are_not_restored(spark):
+    docs = spark.createDataFrame([(1, f"a{SPACE}b"), (2, "a b"), (3, f"a{SPACE}b" + " c" * 20)], "doc_id long, text string")
+    found = encode_documents(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"), chunk=10).collect()
+    assert {r.doc_id for r in found if not r.restored} == {1, 3}
+
+
 def test_quality_on_held_out_rows(spark):
     good = [(k, " ".join(made_up(k, 20 + k % 50)) + ".") for k in range(300)]
     bad = [(k, " ".join(w + "!!" for w in made_up(k, 20 + k % 50)).upper()) for k in range(300, 500)]
