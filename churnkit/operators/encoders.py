@@ -133,15 +133,17 @@ class _FeatureParams(Params):
 def distinct_names(names: list[str]) -> list[str]:
     """Column names that are unique without regard to case, as files and tables need them.
 
-    A name whose lower-case form was already used gets ``__<n>`` appended;
-    levels that differ only in case, such as 'Yes' and 'yes', stay apart.
+    A name that was used before, apart from case, gets ``_2`` appended, or the next
+    number that makes it unique; levels such as 'Yes' and 'yes' stay apart.
     """
-    seen: dict[str, int] = {}
+    used: set[str] = set()
     out = []
     for name in names:
-        key = name.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(name if seen[key] == 1 else f"{name}__{seen[key]}")
+        chosen, k = name, 2
+        while chosen.lower() in used:
+            chosen, k = f"{name}_{k}", k + 1
+        used.add(chosen.lower())
+        out.append(chosen)
     return out
 
 

@@ -139,7 +139,7 @@ def append_new_accounts(
     on_duplicate: str = "error",
     broadcast_keys_below: int | None = BROADCAST_KEYS_BELOW,
 ) -> DataFrame:
-    """The subscribers table after inserting new keys; stored rows are unchanged.
+    """The subscribers table after inserting new keys; stored rows are unchanged, further columns included.
 
     ``on_duplicate='error'`` raises before anything is written when a new key
     has several accepted rows; ``'first'`` keeps the first to arrive.  When the
@@ -154,8 +154,9 @@ def append_new_accounts(
             raise DuplicateNewKeyError(f"new account key {clash[0]['customer_id']!r} arrives more than once")
     new_rows = insert_if_absent(conformed, stored, broadcast_keys_below)
     inserted = as_new_subscribers(new_rows, load_time, next_id(stored))
-    current = stored.select([F.col(f.name).cast(f.dataType) for f in SUBSCRIBERS_SCHEMA.fields])
-    return current.unionByName(inserted)
+    others = [c for c in stored.columns if c not in SUBSCRIBER_COLUMNS]
+    current = stored.select([F.col(f.name).cast(f.dataType) for f in SUBSCRIBERS_SCHEMA.fields] + others)
+    return current.unionByName(inserted, allowMissingColumns=True)
 
 
 def load_report(raw: DataFrame, stored: DataFrame, broadcast_keys_below: int | None = BROADCAST_KEYS_BELOW) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnkit.functions.features import not_missing
+from churnkit.functions.features import not_missing, risk_level
 from churnkit.operators.dedup import latest_scores
 
 
@@ -73,3 +73,20 @@ def retention_targets(
         "segment", F.col("rank").cast("int").alias("rank"), "customer_id",
         "churn_probability", "predicted_clv", "expected_loss",
     )
+
+
+def customer_overview(subscribers: DataFrame, billed: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each stored account with its billing behaviour and latest score in one row.
+
+    ``billed`` has one row per account from ``rfm_metrics`` and ``scored`` one per account from ``latest_scores``, so
+    the joins neither repeat nor lose accounts.  Without billing, frequency and monetary are 0; NaN scores are NULL.
+    """
+    probability, value = (F.when(not_missing(F.col(c)), F.col(c)).alias(c) for c in ("churn_probability", "predicted_clv"))
+    scores = scored.select("customer_id", "scored_at", probability, value)
+    stored = subscribers.select("customer_id", "segment", "contract", "tenure", "monthly_charges", "churn")
+    joined = stored.join(billed, "customer_id", "left").join(scores, "customer_id", "left")
+    return joined.select(
+        *stored.columns, "last_billed_at", "recency_days",
+        F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
+        "scored_at", "churn_probability", risk_level("churn_probability").alias("risk_level"), "predicted_clv",
+    )

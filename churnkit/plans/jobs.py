@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
 from churnkit.functions.features import risk_level as risk_band
-from churnkit.operators import conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
-from churnkit.plans import loading, models
+from churnkit.operators import activity, conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
+from churnkit.plans import loading, models, retention
 from churnkit.plans.segmentation import SegmentModel, train_segments as fit_segments
 from churnkit.session import work_dir
+from churnkit.sources.schema import SUBSCRIBER_COLUMNS
 from churnkit.sources.tables import path_exists, read_table, read_version, table_fingerprint, table_path, write_version
 from churnkit.sources.workbooks import parse_workbooks
 
@@ -139,6 +140,18 @@ def feature_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return before.unionByName(after)
 
 
+def feature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and named columns of the subscribers before feature work and of the churn features after it."""
+    stages = {"before": _t(spark, folder, "subscribers"), "after": churn_feature_matrix(spark, folder).drop("customer_id")}
+    before, after = (
+        frame.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(stage).alias("stage"), F.posexplode(F.array(*map(F.lit, frame.columns))).alias("at", "column_name"), "rows"
+        )
+        for stage, frame in stages.items()
+    )
+    return before.unionByName(after).select("stage", (F.col("at") + 1).alias("position"), "column_name", "rows")
+
+
 def segment_points(spark: SparkSession, folder: str) -> DataFrame:
     """Tenure, charges and stored segment per subscriber, for the segment scatter chart."""
     return features.segment_points(_t(spark, folder, "subscribers"))
@@ -215,11 +228,21 @@ def seed_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The load job fed by workbooks: parse, conform, quarantine, insert, new version."""
     location = fresh_location(spark, "subscribers")
     loading.adopt_table(spark, _t(spark, folder, "subscribers"), location)
-    raw = parse_workbooks(_t(spark, folder, "extract_workbooks"))
+    parsed = fresh_location(spark, "workbook-rows")  # the load reads the rows several times
+    parse_workbooks(_t(spark, folder, "extract_workbooks")).write.parquet(parsed)
+    raw = spark.read.parquet(parsed)
     loading.seed_subscribers(spark, raw, location, f"{location}-quarantine", LOAD_TIME, "first")
     return read_version(spark, location)
 
 
+def refresh_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored accounts brought up to date with their newest extract row, in a new table version."""
+    location = fresh_location(spark, "subscribers")
+    loading.adopt_table(spark, _t(spark, folder, "subscribers"), location)
+    loading.refresh_subscribers(spark, _t(spark, folder, "subscriber_extract"), location, f"{location}-quarantine", LOAD_TIME)
+    return read_version(spark, location).select(SUBSCRIBER_COLUMNS)
+
+
 # ---------------------------------------------------------------- score log evaluation
 
 
@@ -465,12 +488,36 @@ def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommend_retention_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber, the change of contract or add-on service that lowers the saved model's churn probability most."""
+    return retention.recommend_retention_actions(churn_model(spark, folder), _t(spark, folder, "subscribers"))
+
+
 def top_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most important churn features, in ascending order of importance."""
     rows = models.top_importances(churn_model(spark, folder))
     return spark.createDataFrame(rows, "feature string, importance double, position int")
 
 
+# ---------------------------------------------------------------- dashboard
+
+
+def customer_overview(
+    spark: SparkSession, folder: str, as_of: dt.datetime = rfm.DEFAULT_AS_OF, model_version: str = "churn-2026.09"
+) -> DataFrame:
+    """Each stored account with its segment, billing behaviour and latest scores, written for the dashboard."""
+    billed = rfm.rfm_metrics(_t(spark, folder, "billing_transactions"), as_of)
+    scored = dedup.latest_scores(_t(spark, folder, "churn_scores").where(F.col("model_version") == model_version))
+    location = fresh_location(spark, "customer-overview")
+    version = write_version(lookups.customer_overview(_t(spark, folder, "subscribers"), billed, scored), location)
+    return read_version(spark, location, version)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new accounts that is still charged in every later month."""
+    return activity.cohort_retention(_t(spark, folder, "billing_transactions"))
+
+
 # ---------------------------------------------------------------- segments
 
 

@@ -13,11 +13,13 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from churnkit.functions.features import wall_clock
 from churnkit.operators.conform import conform_extract, reject_extract_rows
 from churnkit.operators.load import append_new_accounts
+from churnkit.operators.refresh import CHANGED, refresh_accounts
 from churnkit.sources.tables import (
     committed_versions,
     conform_to_subscribers,
@@ -37,6 +39,14 @@ class LoadResult:
     rejected: int
 
 
+@dataclass
+class RefreshResult:
+    table_version: int
+    quarantine_version: int
+    changed: int
+    rejected: int
+
+
 def adopt_table(spark: SparkSession, existing: DataFrame, table_location: str) -> int:
     """Make an existing subscribers table the first version at a new location.
 
@@ -75,3 +85,24 @@ def seed_subscribers(
     rejected = read_version(spark, quarantine_location, quarantine_version).count()
     log.info("%s: version %d, %d accounts inserted, %d rows rejected", table_location, table_version, after - before, rejected)
     return LoadResult(table_version, quarantine_version, after - before, rejected)
+
+
+def refresh_subscribers(
+    spark: SparkSession, raw: DataFrame, table_location: str, quarantine_location: str, load_time: dt.datetime | None = None
+) -> RefreshResult:
+    """Update the stored accounts at ``table_location`` from raw extract rows; nothing is inserted.
+
+    ``raw`` holds the 21 text columns plus file_name, row_no, extracted_at and received_at.  Rejected rows go to the
+    quarantine with their reason.  The new version is committed only after it is completely written, so the old one stays
+    the newest on any failure.  Both counts are taken while the rows are written.
+    """
+    stored = read_version(spark, table_location)
+    stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rejected, changed = Observation(), Observation()
+    rejects = reject_extract_rows(raw).withColumn("loaded_at", wall_clock(stamp)).observe(rejected, F.count(F.lit(1)).alias("rows"))
+    table = refresh_accounts(conform_extract(raw), stored).observe(changed, F.count_if(CHANGED).alias("rows")).drop(CHANGED)
+    quarantine_version = write_version(rejects, quarantine_location)
+    table_version = write_version(table, table_location)
+    result = RefreshResult(table_version, quarantine_version, changed.get["rows"], rejected.get["rows"])
+    log.info("%s: version %d, %d accounts changed, %d rows rejected", table_location, table_version, result.changed, result.rejected)
+    return result

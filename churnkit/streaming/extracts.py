@@ -29,7 +29,8 @@ from churnkit.operators.conform import conform_extract, reject_extract_rows
 from churnkit.operators.load import as_new_subscribers, insert_if_absent, next_id
 from churnkit.plans.models import score_churn
 from churnkit.sources.schema import RAW_COLUMNS, SUBSCRIBERS_SCHEMA
-from churnkit.sources.tables import SUCCESS_MARKER, empty_frame, read_version
+from churnkit.sources.tables import read_version
+from churnkit.streaming.parts import read_parts, run_stream
 
 # Landing files carry the raw text cells and where and when each row came from.
 EXTRACT_STREAM_SCHEMA = T.StructType(
@@ -52,31 +53,6 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def _batches(spark: SparkSession, location: str, below: int | None = None) -> list[str]:
-    """Committed ``batch=<id>`` folders under a location, optionally only ids below ``below``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            batch = int(name[len("batch="):])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER))
-            if done and (below is None or batch < below):
-                found.append((batch, status.getPath().toString()))
-    return [p for _, p in sorted(found)]
-
-
-def read_parts(spark: SparkSession, location: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    paths = _batches(spark, location, below)
-    if not paths:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def current_table(spark: SparkSession, base_location: str, inserts_location: str, below: int | None = None) -> DataFrame:
     """Base subscribers version plus the accounts inserted by committed batches."""
     base = read_version(spark, base_location)
@@ -130,23 +106,7 @@ def stream_extracts(
         .option("latestFirst", False)
         .parquet(landing)
     )
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_location}/checkpoint")
-    if stop_after_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while True:
-                query.awaitTermination(1)
-                progress = query.recentProgress
-                done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-                if done >= stop_after_batches or not query.isActive:
-                    break
-        finally:
-            query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    run_stream(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_location}/checkpoint"), stop_after_batches)
     return current_table(spark, base_location, inserts)
 
 

@@ -17,7 +17,7 @@ def test_feature_matrices_can_be_written(spark, small, tmp_path):
     for name, job in (("churn", jobs.churn_feature_matrix), ("clv", jobs.clv_feature_matrix)):
         matrix = job(spark, small)
         matrix.write.parquet(str(tmp_path / name))
-        assert {"device_protection_Yes", "device_protection_yes__2"} <= set(matrix.columns)
+        assert {"device_protection_Yes", "device_protection_yes_2"} <= set(matrix.columns)
 
 
 @pytest.mark.parametrize("count", [3, 1001])
