@@ -12,21 +12,25 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
 from churnkit.functions.features import risk_level as risk_band
 from churnkit.operators import activity, conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
-from churnkit.plans import loading, models, retention
+from churnkit.plans import forecast, loading, models, retention
 from churnkit.plans.segmentation import SegmentModel, train_segments as fit_segments
 from churnkit.session import work_dir
 from churnkit.sources.schema import SUBSCRIBER_COLUMNS
 from churnkit.sources.tables import path_exists, read_table, read_version, table_fingerprint, table_path, write_version
 from churnkit.sources.workbooks import parse_workbooks
 
+log = logging.getLogger(__name__)
+
 # Load time stamped on accounts inserted by the batch load jobs.
 LOAD_TIME = dt.datetime(2026, 12, 1)
 
@@ -40,9 +44,9 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def model_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the artifact of one model trained on the folder's present subscribers lives."""
-    trained_on = table_fingerprint(spark, table_path(folder, "subscribers"))
+def model_path(spark: SparkSession, folder: str, name: str, table: str = "subscribers") -> str:
+    """Where the artifact of one model trained on a table of the folder, as it is now, lives."""
+    trained_on = table_fingerprint(spark, table_path(folder, table))
     return work_dir(spark, f"models/{hashlib.md5(trained_on.encode()).hexdigest()[:16]}/{name}")
 
 
@@ -499,6 +503,29 @@ def top_importances(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, position int")
 
 
+def forecast_customer_value(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2025, 12, 1), trees: int = 100) -> DataFrame:
+    """Learn what accounts are billed in the year after ``as_of``, check it on test accounts, and forecast the year after that.
+
+    The model is saved, its hold-out errors are logged, and the new forecast is written as a table of its own.  Returns
+    each account billed before ``as_of`` with past, actual and predicted amount.
+    """
+    location = fresh_location(spark, "value-forecast")
+    once = dedup.deduplicate_billing(_t(spark, folder, "billing_transactions"))
+    once.select("customer_id", "billed_at", "amount", "kind").write.parquet(f"{location}/invoices")
+    invoices = spark.read.parquet(f"{location}/invoices")
+    fitted, accounts = forecast.fit_forecast(invoices, as_of, trees)
+    path = model_path(spark, folder, "value-forecast", "billing_transactions")
+    models.save_model(fitted, path)
+    saved = PipelineModel.load(path)
+    predicted = forecast.forecast(saved, accounts)
+    errors = forecast.forecast_errors(predicted).first()
+    following = spark.range(1).select(forecast.months_after(as_of, forecast.HORIZON_MONTHS)).first()[0]
+    ahead = forecast.forecast(saved, forecast.account_history(invoices, following))
+    version = write_version(ahead.select("customer_id", "past_amount", "predicted_amount"), f"{location}/forecast")
+    log.info("%s/forecast, version %d: forecast from %s; hold-out errors %s", location, version, following, errors.asDict())
+    return predicted.select("customer_id", "past_amount", "actual_amount", "is_test", "predicted_amount")
+
+
 # ---------------------------------------------------------------- dashboard
 
 
