@@ -116,7 +116,7 @@ def exact_tile_cuts_columns(
     Columns must hold no NULL or NaN.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    quantiles = wide.approxQuantile(columns, probs, 0.001)
+    quantiles = wide.approxQuantile(columns, probs, min(0.001, 0.25 / buckets))
     splits = []
     for cuts in quantiles:
         inner = sorted({float(c) for c in cuts if c is not None}) or [0.0]

@@ -290,7 +290,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC area per model version from scores binned into 10,000 bins."""
+    """ROC area per model version from scores binned into 2,000 quantile bins."""
     return metrics.approx_roc_auc(_evaluation(spark, folder))
 
 
@@ -475,6 +475,13 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.compare_models(subscribers, churn_model(spark, folder), clv_model(spark, folder))
 
 
+def select_churn_model(spark: SparkSession, folder: str, folds: int = 3, trees: int = 100) -> DataFrame:
+    """Cross-validate the kinds of churn model, and save the best one, fitted on all subscribers, for scoring."""
+    model, report = models.select_churn_model(_t(spark, folder, "subscribers"), folds, trees)
+    models.save_model(model, model_path(spark, folder, "churn-selected"))
+    return report
+
+
 def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts a load of the extract would insert, scored by both saved models without refitting.
 
@@ -579,6 +586,7 @@ def kmeans_from_centroids(spark: SparkSession, folder: str) -> DataFrame:
     points = points.persist()
     start = segments.read_centres(_t(spark, folder, "segment_centroids"), "segment", features.CLUSTER_FEATURES)
     final, _ = segments.lloyd(points, features.CLUSTER_FEATURES, start)
+    points.unpersist()  # the last assignment is a projection over the table
     return segments.with_nearest(points, features.CLUSTER_FEATURES, final, "segment").select("customer_id", "segment")
 
 

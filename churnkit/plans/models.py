@@ -8,18 +8,23 @@ shuffle, and one account scores the same alone as in a batch.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from functools import reduce
+
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero, risk_level
 from churnkit.operators.encoders import SubscriberFeatures, SubscriberFeaturesModel
 from churnkit.operators.metrics import classification_report, regression_metrics, roc_auc
-from churnkit.operators.sampling import hash_split
+from churnkit.operators.ranking import ranges_for, running_totals
+from churnkit.operators.rfm import cluster_partitions, deterministic_order
+from churnkit.operators.sampling import hash_split, split_hash
+from churnkit.session import work_dir
 
 # Boosted-tree settings of both models: trees, learning rate, depth, row and feature sampling, seed.
 GBT_SETTINGS = {
@@ -50,10 +55,15 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
     return hash_split(subscribers, seed=seed)
 
 
+def _probability_of_churn() -> Column:
+    """The probability of class 1; a model that was fitted without churners knows no such class and gives 0."""
+    return F.coalesce(F.get(vector_to_array(CHURN_COLS["probability"]), F.lit(1)), F.lit(0.0))
+
+
 def churn_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` with ``churn_probability``: the model's probability of class 1."""
     scored = model.transform(df)
-    return scored.withColumn("churn_probability", vector_to_array(F.col(CHURN_COLS["probability"]))[1]).drop(
+    return scored.withColumn("churn_probability", _probability_of_churn()).drop(
         CHURN_COLS["features"], CHURN_COLS["raw"], CHURN_COLS["probability"], CHURN_COLS["prediction"],
         CHURN_COLS["label"],
     )
@@ -131,24 +141,16 @@ def churn_holdout_metrics(model: PipelineModel, marked: DataFrame) -> DataFrame:
         churn_label("churn").alias("label"),
         F.col("churn_probability").alias("score"),
         churn_prediction("churn_probability").alias("prediction"),
-    ).persist()
-    report = classification_report(rows)
-    auc = roc_auc(rows)
-    parts = [
-        auc.select(F.lit("test_rows").alias("measure"), (F.col("positives") + F.col("negatives")).cast("double").alias("value")),
-        auc.select(F.lit("test_positives").alias("measure"), F.col("positives").cast("double").alias("value")),
-        auc.select(F.lit("roc_auc").alias("measure"), F.col("roc_auc").alias("value")),
-        report.where(F.col("row_label") == "accuracy").select(F.lit("accuracy").alias("measure"), F.col("f1").alias("value")),
-    ]
-    for cls in ("0", "1"):
-        for m in ("precision", "recall", "f1"):
-            parts.append(
-                report.where(F.col("row_label") == cls).select(F.lit(f"{m}_{cls}").alias("measure"), F.col(m).alias("value"))
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    work_dir(marked.sparkSession)
+    rows = rows.checkpoint()  # scored once for all measures
+    classes = classification_report(rows)
+    label = F.col("row_label")
+    values = [F.struct(F.when(label == "accuracy", "accuracy").alias("measure"), F.col("f1").alias("value"))]
+    values += [F.struct(F.when(label.isin("0", "1"), F.concat(F.lit(f"{m}_"), label)).alias("measure"), F.col(m).alias("value")) for m in ("precision", "recall", "f1")]
+    counts = {"test_rows": F.col("positives") + F.col("negatives"), "test_positives": F.col("positives"), "roc_auc": F.col("roc_auc")}
+    area = [F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in counts.items()]
+    return roc_auc(rows).select(F.inline(F.array(*area))).unionByName(classes.select(F.inline(F.array(*values))).where("measure IS NOT NULL"))
 
 
 def clv_holdout_metrics(model: PipelineModel, marked: DataFrame) -> DataFrame:
@@ -208,41 +210,86 @@ def top_importances(model: PipelineModel, n: int = 15) -> list[tuple[str, float,
     return [(name, float(value), i + 1) for i, (name, value) in enumerate(ascending)]
 
 
+def churn_candidates(trees: int = 100) -> dict[str, Estimator]:
+    """The kinds of churn model to choose from, in order of their names."""
+    columns = {"featuresCol": CHURN_COLS["features"], "labelCol": CHURN_COLS["label"], "predictionCol": CHURN_COLS["prediction"],
+               "probabilityCol": CHURN_COLS["probability"], "rawPredictionCol": CHURN_COLS["raw"]}
+    boosted = GBTClassifier(featuresCol=columns["featuresCol"], labelCol=columns["labelCol"], predictionCol=columns["predictionCol"],
+                            **dict(GBT_SETTINGS, maxIter=trees))
+    return {
+        "boosted_trees": boosted.setRawPredictionCol(CHURN_COLS["raw"]).setProbabilityCol(CHURN_COLS["probability"]),
+        "linear": LogisticRegression(maxIter=100, **columns),
+        "random_forest": RandomForestClassifier(numTrees=trees, maxDepth=5, seed=42, **columns),
+    }
+
+
+def _labelled_scores(fitted: Model, rows: DataFrame, version: str) -> DataFrame:
+    """Rows as the ROC measures need them: model_version, label and score."""
+    return fitted.transform(rows).select(
+        F.lit(version).alias("model_version"), F.col(CHURN_COLS["label"]).cast("int").alias("label"),
+        _probability_of_churn().alias("score"),
+    )
+
+
+def with_folds(subscribers: DataFrame, folds: int, seed: int = 42) -> DataFrame:
+    """``subscribers`` with ``fold``: each churn label's rows are dealt to the folds in the order of their key's hash."""
+    keyed = subscribers.withColumn("_label", churn_label("churn")).withColumn("_h", split_hash("customer_id", seed))
+    counts = keyed.groupBy("_label", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_totals(counts, ["_label"], "_h", ["_n"], ranges_for(keyed.count())).drop("_n")
+    same = Window.partitionBy("_label", "_h").orderBy("customer_id")  # one row, unless hashes or keys are equal
+    place = F.col("_n_below") + F.row_number().over(same) - 1
+    return keyed.join(ranked, ["_label", "_h"]).withColumn("fold", (place % folds).cast("int")).drop("_label", "_h", "_n_below")
+
+
+def select_churn_model(subscribers: DataFrame, folds: int = 3, trees: int = 100) -> tuple[PipelineModel, DataFrame]:
+    """Cross-validate the candidates, and fit the best on all subscribers.
+
+    Returns the fitted pipeline and one row per model and fold: test_rows, test_positives, roc_auc (NULL if the fold has one
+    label only), the mean and population deviation over the model's folds, rank, and whether the model was selected.
+    """
+    if "churn" not in subscribers.columns:
+        raise MissingLabelError("the churn label column 'churn' is absent")
+    spark = subscribers.sparkSession
+    work_dir(spark)
+    encoder = SubscriberFeatures(kind="churn", outputCol=CHURN_COLS["features"], labelCol=CHURN_COLS["label"]).fit(subscribers)
+    features, label = CHURN_COLS["features"], CHURN_COLS["label"]
+    rows = encoder.transform(deterministic_order(with_folds(subscribers, folds), "customer_id", cluster_partitions(subscribers.count())))
+    rows = rows.select("fold", features, label).checkpoint()
+    candidates = churn_candidates(trees)
+    measured = []
+    for fold in range(folds):
+        others, held = rows.where(F.col("fold") != fold).persist(), rows.where(F.col("fold") == fold)
+        for name, candidate in candidates.items():
+            scores = _labelled_scores(candidate.fit(others), held, name)
+            measured.append(roc_auc(scores).select(F.lit(name).alias("model"), F.lit(fold).alias("fold"), "positives", "negatives", "roc_auc").checkpoint())
+        others.unpersist()
+    every = spark.range(folds).select(F.explode(F.array(*map(F.lit, candidates))).alias("model"), F.col("id").cast("int").alias("fold"))
+    by_model, zero = Window.partitionBy("model"), F.lit(0).cast("bigint")
+    report = every.join(reduce(DataFrame.unionByName, measured), ["model", "fold"], "left").select(
+        "model", "fold", F.coalesce(F.col("positives") + F.col("negatives"), zero).alias("test_rows"), F.coalesce("positives", zero).alias("test_positives"), "roc_auc",
+        F.avg("roc_auc").over(by_model).alias("mean_roc_auc"), F.stddev_pop("roc_auc").over(by_model).alias("sd_roc_auc"),
+    )
+    means = report.select("model", "mean_roc_auc").distinct()  # one row per candidate
+    better = Window.orderBy(F.col("mean_roc_auc").desc_nulls_last())
+    ranks = means.select("model", F.rank().over(better).alias("rank"), (F.row_number().over(Window.orderBy(F.col("mean_roc_auc").desc_nulls_last(), "model")) == 1).alias("selected"))
+    report = report.join(F.broadcast(ranks), "model").checkpoint()
+    best = report.where("selected").first()["model"]
+    return PipelineModel(stages=[encoder, candidates[best].fit(rows)]), report
+
+
 def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model: PipelineModel, trees: int = 100) -> DataFrame:
     """Boosted trees, random forest and a linear model per task on one split, ranked.
 
     The boosted trees are the saved models; the others are fitted on the same
     training rows with the same encoders.  Churn is ranked by ROC area, value by R².
     """
+    work_dir(subscribers.sparkSession)
     churn_encoder, churn_trees = churn_model.stages
-    marked = holdout_frame(subscribers, stratified=True)
-    data = churn_encoder.transform(marked).persist()
-    train = data.where(~F.col("is_test"))
-    fc, lc = CHURN_COLS["features"], CHURN_COLS["label"]
-    others = {
-        "random_forest": RandomForestClassifier(featuresCol=fc, labelCol=lc, numTrees=trees, maxDepth=5, seed=42,
-                                                probabilityCol="_p", rawPredictionCol="_r", predictionCol="_c"),
-        "linear": LogisticRegression(featuresCol=fc, labelCol=lc, maxIter=100, probabilityCol="_p",
-                                     rawPredictionCol="_r", predictionCol="_c"),
-    }
-    test = data.where(F.col("is_test"))
-    churn_parts = [
-        churn_trees.transform(test).select(
-            F.lit("boosted_trees").alias("model_version"), F.col(lc).cast("int").alias("label"),
-            vector_to_array(CHURN_COLS["probability"])[1].alias("score"),
-        )
-    ]
-    for name, est in others.items():
-        fitted = est.fit(train)
-        churn_parts.append(
-            fitted.transform(test).select(
-                F.lit(name).alias("model_version"), F.col(lc).cast("int").alias("label"),
-                vector_to_array("_p")[1].alias("score"),
-            )
-        )
-    churn_rows = churn_parts[0]
-    for p in churn_parts[1:]:
-        churn_rows = churn_rows.unionByName(p)
+    data = churn_encoder.transform(holdout_frame(subscribers, stratified=True)).persist()
+    train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+    fitted = {"boosted_trees": churn_trees} | {name: est.fit(train) for name, est in churn_candidates(trees).items() if name != "boosted_trees"}
+    churn_rows = reduce(DataFrame.unionByName, [_labelled_scores(model, test, name) for name, model in fitted.items()]).checkpoint()
+    data.unpersist()
     churn_result = roc_auc(churn_rows).select(
         F.lit("churn").alias("task"), F.col("model_version").alias("model"), F.lit("roc_auc").alias("metric"),
         F.col("roc_auc").alias("value"),
@@ -273,6 +320,8 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
     value_rows = value_parts[0]
     for p in value_parts[1:]:
         value_rows = value_rows.unionByName(p)
+    value_rows = value_rows.checkpoint()
+    vdata.unpersist()
     clv_result = regression_metrics(value_rows).select(
         F.lit("clv").alias("task"), F.col("model_version").alias("model"), F.lit("r2").alias("metric"),
         F.col("r2").alias("value"),
