@@ -20,6 +20,7 @@ import sys
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,12 +85,18 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for each Python process, so that tasks share the words it knows."""
+    return WordEncoder(path)
+
+
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary for short frames, trained on the ids of about ``SAMPLE_DOCS`` documents."""
     every = max(1, docs.count() // SAMPLE_DOCS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for batch in batches:
             ids = [encoder.encode(x.as_py() or "")[: SAMPLE_IDS * encoder.kind.itemsize] for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
@@ -118,7 +125,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     dictionary = trained_dictionary(docs, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.kind).tobytes()
         compressor = zstandard.ZstdCompressor(dict_data=_dictionary(dictionary), write_content_size=True)
         store, root = fs.FileSystem.from_uri(folder)

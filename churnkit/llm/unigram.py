@@ -16,6 +16,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,8 @@ class Pieces:
             raise ValueError("the vocabulary has pieces that span several words")
         self.merging = model if has_merges(model) else None
         self.known: dict[str, bytes] = {}
+        #: Whether any word so far didn't decode to itself.
+        self.lossy = False
 
     def paths(self, text: str, begin: int, end: int) -> tuple[list[float], list[int]]:
         """Best scores at all positions, and where the last piece began, for pieces that begin from ``begin`` to before ``end``."""
@@ -96,11 +99,14 @@ class Pieces:
         if len(self.known) > KNOWN:
             self.known = {}
         new = [*set(words).difference(self.known)]
+        if not new:
+            return b"".join(map(self.known.__getitem__, words))
         if self.merging:  # the library puts a space before each word, but none alone
             found = [ids if word else [self.score[SPACE][1]] for word, ids in zip(new, self.merging.encode(new), strict=True)]
             self.known.update(zip(new, (struct.pack(f"<{len(ids)}i", *ids) for ids in found), strict=True))
         else:
             self.known.update((word, self.path(SPACE + word, 0, len(word) + 1, len(word) + 1)) for word in new)
+        self.lossy = self.lossy or any(self.decode(np.frombuffer(self.known[word], "<i4")) != " " + word.replace(SPACE, " ") for word in new)
         return b"".join(map(self.known.__getitem__, words))
 
     def matrix(self, text: str, end: int) -> np.ndarray:
@@ -131,6 +137,10 @@ class Pieces:
             return self.path(text, begin, end, end + over)
         return self.path(text[:first], begin, first, first) + self.words(text[first:last]) + self.path(text[last:], 0, end - last, end - last + over)
 
+    def restores(self, ids: bytes, text: str) -> bool:
+        """Whether the ids of a text decode to it.  If each word does, only the mark for a space can be lost."""
+        return self.decode(np.frombuffer(ids, "<i4"))[1:] == text if self.lossy else SPACE not in text
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a run of pieces, with spaces for space marks."""
         ids = ids.tolist()
@@ -140,6 +150,12 @@ class Pieces:
         return b"".join(parts).decode()
 
 
+@lru_cache(maxsize=1)
+def pieces_of(model: str) -> Pieces:
+    """One vocabulary for each Python process, so that tasks share the words it knows."""
+    return Pieces(model)
+
+
 def settled(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
     """The states at the start and end of each chunk on the best path through all of them."""
     best, back = np.full(len(matrices[0]), NEVER), []
@@ -178,7 +194,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).alias("chunk"), F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
@@ -186,7 +202,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                 found = [pieces.words(SPACE + x.replace(" ", SPACE)) for x in texts]
                 if pieces.merging:
                     found = [ids if x or k else b"" for ids, x, k in zip(found, texts, part["chunk"].to_pylist(), strict=True)]
-                same = [pieces.decode(np.frombuffer(ids, "<i4"))[1:] == x for ids, x in zip(found, texts, strict=True)]
+                same = [pieces.restores(ids, x) for ids, x in zip(found, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["chunk"], _ids(found), pa.array(same)], ["doc_id", "chunk", "ids", "restored"])
 
     def between_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +217,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                     begin, k = cut and cut.end(), k + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = Pieces(model).reach - 1
+        reach = pieces_of(model).reach - 1
         for batch in batches:
             for row, doc_id, value in zip(*(batch[c].to_pylist() for c in ("_row", "doc_id", "text")), strict=True):
                 text = " " + value
@@ -210,7 +226,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
                     yield pa.RecordBatch.from_pylist([{"_row": row, "doc_id": doc_id, "chunk": k // chunk, "end": end, "text": text[k : k + end + reach]}], PARTS)
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             found = [pieces.matrix(x.replace(" ", SPACE), end).tobytes() for x, end in zip(batch["text"].to_pylist(), batch["end"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["chunk"], pa.array(found, pa.binary())], ["_row", "chunk", "matrix"])
@@ -222,7 +238,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, chunk: int = CHU
         return pa.table({"_row": [r for _, _, r in rows], "chunk": pa.array([k for k, _, _ in rows], pa.int32()), "begin": [a for a, _ in states], "over": [b for _, b in states]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             found, same = [], []
             for row in batch.to_pylist():
