@@ -18,7 +18,7 @@ from churnkit.functions.parsing import (
     parse_total_charges,
     truncated_int,
 )
-from churnkit.sources.schema import CATEGORY_COPIES
+from churnkit.sources.schema import CATEGORY_COLUMNS
 
 REJECT_REASON = "reject_reason"
 
@@ -46,7 +46,7 @@ def conformed_columns(raw: DataFrame, carry: list[str] | None = None) -> list:
         + [F.col("customerid").alias("customer_id")]
         + [F.col("gender"), normalize_senior("senior_citizen").alias("senior_citizen")]
         + [F.col("partner"), F.col("dependents"), truncated_int("tenure_months").alias("tenure")]
-        + [F.col(src).alias(dst) for src, dst in CATEGORY_COPIES if dst not in ("gender", "partner", "dependents")]
+        + [F.col(c) for c in CATEGORY_COLUMNS if c not in ("gender", "partner", "dependents")]
         + [
             number_or_null("monthly_charges").alias("monthly_charges"),
             parse_total_charges("total_charges").alias("total_charges"),

@@ -84,22 +84,10 @@ RAW_EXTRACT_SCHEMA = T.StructType(
 )
 
 # Category columns copied as text from the raw extract into the table.
-CATEGORY_COPIES = [
-    ("gender", "gender"),
-    ("partner", "partner"),
-    ("dependents", "dependents"),
-    ("phone_service", "phone_service"),
-    ("multiple_lines", "multiple_lines"),
-    ("internet_service", "internet_service"),
-    ("online_security", "online_security"),
-    ("online_backup", "online_backup"),
-    ("device_protection", "device_protection"),
-    ("tech_support", "tech_support"),
-    ("streaming_tv", "streaming_tv"),
-    ("streaming_movies", "streaming_movies"),
-    ("contract", "contract"),
-    ("paperless_billing", "paperless_billing"),
-    ("payment_method", "payment_method"),
+CATEGORY_COLUMNS = [
+    "gender", "partner", "dependents", "phone_service", "multiple_lines", "internet_service",
+    *ADD_ONS,
+    "contract", "paperless_billing", "payment_method",
 ]
 
 # Columns dropped before modelling: keys, audit and prediction columns.
