@@ -89,9 +89,10 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of each distinct text, with all its columns."""
-    rows = numbered_rows(docs)
-    return rows.join(copies(rows).where("kept").select("_row"), "_row", "left_semi").drop("_row")
+    """One row of each distinct text, with all its columns, whatever their names."""
+    rows = numbered_rows(docs.select(F.struct("*").alias("document")))
+    kept = copies(rows.select("_row", "document.doc_id", "document.text")).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: Sequences and words that are labelled together, and words of each that are scored at once.
+ROWS, CELLS, STEP = 256, 1 << 20, 256
+
 #: Lines made up for training; brackets mark personal data and name its kind.
 LABELLED = """
 call me at [phone (407) 555-0182] after lunch
@@ -121,7 +124,7 @@ def patterned(text: str) -> tuple[list[Span], list[Span]]:
 
 def shape(word: str) -> str:
     """A word with letters as ``a`` and runs of digits as 9 and their length."""
-    word = re.sub(r"[^\W\d_]+", "a", word[:40])
+    word = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"\d+", lambda m: f"9{min(len(m[0]), 9)}", word)
 
 
@@ -187,24 +190,38 @@ class Field:
         return at / at.sum(2, keepdims=True), (pairs * real[:, 1:, None, None]).sum((0, 1))
 
     def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The most likely labels of each sequence of words, by Viterbi over batches of similar length."""
-        found: list[np.ndarray] = [np.zeros(0, int)] * len(sequences)
-        order = sorted(range(len(sequences)), key=lambda k: len(sequences[k]))
-        for begin in range(0, len(order), 256):
-            part = order[begin : begin + 256]
-            ids, real = self._padded([features(sequences[k]) for k in part])
+        """The most likely labels of each sequence of words, by Viterbi over batches of similar length.
+
+        A batch holds at most ``ROWS`` sequences and ``CELLS`` words, padding included, unless one sequence is longer by itself.
+        """
+        found: list[np.ndarray] = [np.zeros(0, np.uint8)] * len(sequences)
+        part: list[int] = []
+        for k in sorted(range(len(sequences)), key=lambda k: len(sequences[k])):
+            if part and (len(part) == ROWS or (len(part) + 1) * len(sequences[k]) > CELLS):
+                found = self._decoded(sequences, part, found)
+                part = []
+            part.append(k)
+        return self._decoded(sequences, part, found) if part else found
+
+    def _decoded(self, sequences: list[list[str]], part: list[int], found: list[np.ndarray]) -> list[np.ndarray]:
+        """Fill in the labels of one batch.  Scores exist for ``STEP`` words at a time; only the way back is kept, a byte a label."""
+        length, labels = max(len(sequences[k]) for k in part), np.arange(len(self.moves), dtype=np.uint8)
+        back, best = np.empty((len(part), length, len(labels)), np.uint8), np.zeros((len(part), len(labels)))
+        for begin in range(0, length, STEP):
+            before = min(begin, 1)  # neighbours on both sides are part of a word's features
+            seen = [features(sequences[k][begin - before : begin + STEP + 1])[before : before + STEP] for k in part]
+            ids, real = self._padded(seen)
             score = self.weights[ids].sum(2)
-            best, back = score[:, 0], np.zeros(score.shape, int)
-            for t in range(1, score.shape[1]):
-                through = best[:, :, None] + self.moves
-                back[:, t] = np.where(real[:, t, None], through.argmax(1), np.arange(score.shape[2]))
+            for t in range(score.shape[1]):
+                through = best[:, :, None] + self.moves * (begin + t > 0)
+                back[:, begin + t] = np.where(real[:, t, None], through.argmax(1), labels)
                 best = np.where(real[:, t, None], through.max(1) + score[:, t], best)
-            path = np.empty(real.shape, int)
-            path[:, -1] = best.argmax(1)
-            for t in range(score.shape[1] - 1, 0, -1):
-                path[:, t - 1] = back[np.arange(len(part)), t, path[:, t]]
-            for row, k in enumerate(part):
-                found[k] = path[row, : len(sequences[k])]
+        path, rows = np.empty((len(part), length), np.uint8), np.arange(len(part))
+        path[:, -1] = best.argmax(1)
+        for t in range(length - 1, 0, -1):
+            path[:, t - 1] = back[rows, t, path[:, t]]
+        for row, k in enumerate(part):
+            found[k] = path[row, : len(sequences[k])]
         return found
 
 

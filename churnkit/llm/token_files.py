@@ -40,6 +40,8 @@ DICTIONARY_BYTES = 64 << 10
 #: Documents, and ids of each, that the dictionary is trained on.
 SAMPLE_DOCS, SAMPLE_IDS = 2000, 16384
 KNOWN = 1_000_000
+#: Tables beside the files: their dictionary, and the list of them.
+DICTIONARY, FILES = "dictionary", "files"
 #: A word that ends in a letter or digit, and the punctuation after it; an apostrophe may belong to the word.
 PUNCTUATED = re.compile(rb"(.*[a-z0-9])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 
@@ -101,7 +103,8 @@ def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
             ids = [encoder.encode(x.as_py() or "")[: SAMPLE_IDS * encoder.kind.itemsize] for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select("text")
+    # The row's number spreads repeated rows, so that the sample stays small whatever the texts are.
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(every)) == 0).select("text")
     samples = sorted(bytes(r.ids) for r in sample.mapInArrow(encode, "ids binary").collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -113,13 +116,14 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> tuple[DataFrame, bytes]:
-    """Write all documents in ascending order of doc_id; returns the list of files and the dictionary.
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
+    """Write all documents to a new folder, in ascending order of doc_id.
 
     Null texts count as empty and hold only the end id.  Null doc_ids come first;
     rows with equal ids follow each other.  Columns other than doc_id and text are
-    left out.  The list has (part, path, n_docs, start): a file that is not in it
-    was left by a task that failed, and readers ignore it.
+    left out.  The folder also gets the dictionary and, last, the list of files
+    (part, name, n_docs, start): a file that is not in it was left by a task that
+    failed, and readers ignore it.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     dictionary = trained_dictionary(docs, tokenizer)
@@ -130,9 +134,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         compressor = zstandard.ZstdCompressor(dict_data=_dictionary(dictionary), write_content_size=True)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
-        path = f"{root}/{part:06d}-{uuid.uuid4().hex}.tokens"
+        name = f"{part:06d}-{uuid.uuid4().hex}.tokens"
         ids, ends, counts = [], [], []
-        with store.open_output_stream(path) as out:
+        with store.open_output_stream(f"{root}/{name}") as out:
             out.write(hashlib.sha256(dictionary).digest())
             for batch in batches:
                 for value in batch["text"]:
@@ -145,22 +149,30 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             out.write(np.array([x or 0 for x in ids], "<i8").tobytes() + bytes(x is not None for x in ids))
             out.write(np.array(ends, "<i8").tobytes() + np.array(counts, "<i8").tobytes())
             out.write(np.array([len(ids), index, encoder.kind.itemsize], "<i8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [len(ids)], "n_tokens": [sum(counts)]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "n_docs": [len(ids)], "n_tokens": [sum(counts)]})
 
     order = ("doc_id", F.xxhash64("text"))
-    files = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, "part long, path string, n_docs long, n_tokens long")
+    files = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, "part long, name string, n_docs long, n_tokens long")
     files = stored(files, "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
-    return files.select("part", "path", "n_docs", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")), dictionary
+    files = files.select("part", "name", "n_docs", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    docs.sparkSession.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.parquet(f"{folder}/{DICTIONARY}")
+    files.write.parquet(f"{folder}/{FILES}")
+
+
+def token_files(spark: SparkSession, folder: str) -> tuple[DataFrame, bytes]:
+    """The list of files in a folder that ``write_token_files`` has finished, and their dictionary."""
+    return spark.read.parquet(f"{folder}/{FILES}"), bytes(spark.read.parquet(f"{folder}/{DICTIONARY}").first().dictionary)
 
 
 class TokenFile:
     """Random access to the documents of one file."""
 
-    def __init__(self, folder: str, path: str, dictionary: bytes) -> None:
-        self.file = fs.FileSystem.from_uri(folder)[0].open_input_file(path)
+    def __init__(self, folder: str, name: str, dictionary: bytes) -> None:
+        store, root = fs.FileSystem.from_uri(folder)
+        self.file = store.open_input_file(f"{root}/{name}")
         if self.file.read_at(32, 0) != hashlib.sha256(dictionary).digest():
-            raise ValueError(f"{path} was written with another dictionary")
+            raise ValueError(f"{name} was written with another dictionary")
         size = self.file.size()
         n, index, width = np.frombuffer(self.file.read_at(24, size - 24), "<i8").tolist()
         data = self.file.read_at(size - 24 - index, index)
@@ -176,13 +188,14 @@ class TokenFile:
         return np.frombuffer(self.unpack(self.file.read_at(int(self.ends[k]) - begin, begin)), self.kind)
 
 
-def read_token_files(files: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) for each document; ``start`` counts the ids of all documents before it."""
+    files, dictionary = token_files(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                file = TokenFile(folder, row["path"], dictionary)
+                file = TokenFile(folder, row["name"], dictionary)
                 starts = row["start"] + np.cumsum(file.counts) - file.counts
                 for k in range(0, len(file.ids), 500):
                     ids = pa.array([file[i].astype("<u4").tobytes() for i in range(k, min(k + 500, len(file.ids)))], pa.binary())
@@ -196,5 +209,5 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
     """Write every document's token ids to files and read them back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     target = work_dir(spark, f"llm/tokens-{uuid.uuid4().hex}")
-    files, dictionary = write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), target, tokenizer)
-    return read_token_files(files, target, dictionary).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), target, tokenizer)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -19,12 +19,12 @@ from churnkit.llm.exact_copies import copies, drop_copies, numbered_rows
 from churnkit.llm.grams import shingles
 from churnkit.llm.ngram_join import drop_similar, ngram_components
 from churnkit.llm.passages import repeated_passages
-from churnkit.llm.personal_data import find_personal_data, patterned, personal_spans
+from churnkit.llm.personal_data import Field, find_personal_data, patterned, personal_spans, trained_field
 from churnkit.llm.quality import isotonic, score_quality
 from churnkit.llm.sharding import read_slot_map, rebalanced, shard_by_bytes
 from churnkit.llm.similar_sets import linked, partition_keys, similar_sets
 from churnkit.llm.token_counts import token_counts
-from churnkit.llm.token_files import TokenFile, read_token_files, write_token_files
+from churnkit.llm.token_files import TokenFile, read_token_files, token_files, write_token_files
 from churnkit.llm.unigram import SPACE, Pieces, encode_documents, settled
 from churnkit.session import work_dir
 
@@ -56,7 +56,7 @@ def texts() -> list[tuple[int | None, str | None]]:
 def docs(spark, texts):
     """The texts with extra columns whose names the operators use themselves."""
     frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
-    return frame.withColumns({name: F.lit(1) for name in ("node", "root", "kept", "contamination_score", "name", "count")})
+    return frame.withColumns({name: F.lit(1) for name in ("_row", "document", "node", "root", "kept", "contamination_score", "name", "count")})
 
 
 @pytest.fixture(scope="module")
@@ -273,16 +273,17 @@ def test_token_files_hold_the_library_ids_in_order(spark, odd_texts):
     rows, docs = odd_texts
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     library, folder = Tokenizer.from_file(path), work_dir(spark, f"test-tokens-{random.random()}")
-    files, dictionary = write_token_files(docs, folder, path)
-    found, start = sorted(read_token_files(files, folder, dictionary).collect(), key=lambda r: r.start), 0
+    write_token_files(docs, folder, path)
+    found, start = sorted(read_token_files(spark.newSession(), folder).collect(), key=lambda r: r.start), 0
     for row, (doc_id, text) in zip(found, sorted(rows, key=lambda r: -1 if r[0] is None else r[0]), strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) == (doc_id, start, ids)
         start += len(ids)
+    files, dictionary = token_files(spark, folder)
     first = files.orderBy("part").first()
-    assert TokenFile(folder, first.path, dictionary)[0].tolist() == np.frombuffer(found[0].ids, "<u4").tolist()
+    assert TokenFile(folder, first.name, dictionary)[0].tolist() == np.frombuffer(found[0].ids, "<u4").tolist()
     with pytest.raises(ValueError, match="another dictionary"):
-        TokenFile(folder, first.path, b"other")
+        TokenFile(folder, first.name, b"other")
 
 
 def test_best_paths_equal_the_library_and_chunks_change_nothing(odd_texts, tmp_path):
@@ -368,3 +369,18 @@ def test_personal_data_adds_loose_forms_and_no_others(spark):
     assert found[2].base == "" and found[2].spans == "phone:11:25"
     assert found[3].spans == found[4].spans == found[None].spans == ""
     assert personal_spans([]) == []
+
+
+def test_long_lines_are_labelled_in_steps(monkeypatch):
+    """Labels don't depend on how texts are batched or cut, and a long line isn't padded onto short ones."""
+    # Made-up numbers.
+    lines = [["call", "(212)", "555", "0134", "now"], *(["in", str(1900 + k), "call", "me", "at", "(407)", "555", f"77{k % 90 + 10}", "or", "12"] * (1 + k % 4) for k in range(40))]
+    field, sizes = trained_field(), []
+    whole = [x.tolist() for x in field.decode(lines)]
+    assert whole[0] == [0, 4, 4, 4, 0]
+    padded = Field._padded
+    monkeypatch.setattr(Field, "_padded", lambda self, named: sizes.append(len(named) * max(map(len, named))) or padded(self, named))
+    for name, value in (("STEP", 3), ("ROWS", 7), ("CELLS", 50)):
+        monkeypatch.setattr(f"churnkit.llm.personal_data.{name}", value)
+    assert [x.tolist() for x in field.decode(lines)] == whole and max(sizes) <= 50
+    assert len(field.decode([["7"] * 5000, ["7"]])[0]) == 5000
