@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.features import churn_label, churn_prediction, missing_as_zero
 from churnkit.functions.features import risk_level as risk_band
-from churnkit.operators import activity, conform, dedup, encoders, features, load, lookups, metrics, profiling, rfm, sampling, segments
+from churnkit.operators import activity, conform, dedup, drift, encoders, features, history, keys, load, lookups, metrics, profiling, rfm, sampling, segments
 from churnkit.plans import forecast, loading, models, retention
 from churnkit.plans.segmentation import SegmentModel, train_segments as fit_segments
 from churnkit.session import work_dir
@@ -552,6 +552,31 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cohort_retention(_t(spark, folder, "billing_transactions"))
 
 
+def revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """What new, returning, growing, shrinking and lost accounts changed in each month's billed revenue."""
+    return activity.revenue_movements(dedup.deduplicate_billing(_t(spark, folder, "billing_transactions")))
+
+
+def reconcile_account_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of an account key in the stored and delivered tables, with the account it means."""
+    tables = ("subscribers", "subscriber_extract", "billing_transactions", "churn_scores")
+    return keys.reconcile_account_keys(*[_t(spark, folder, name) for name in tables])
+
+
+def subscriber_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's delivered subscribers differ from the stored ones that the models learned from."""
+    work_dir(spark)
+    delivered = conform.conform_extract(_t(spark, folder, "subscriber_extract").distinct())  # a file may have been sent twice
+    return drift.subscriber_drift(delivered, _t(spark, folder, "subscribers"))
+
+
+def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's versions over time, rebuilt from all delivered extracts and written as one table version."""
+    location = fresh_location(spark, "subscriber-history")
+    version = write_version(history.subscriber_history(conform.conform_extract(_t(spark, folder, "subscriber_extract"))), location)
+    return read_version(spark, location, version)
+
+
 # ---------------------------------------------------------------- segments
 
 
