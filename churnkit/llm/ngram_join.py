@@ -15,6 +15,28 @@ from churnkit.llm.tables import stored
 #: From this similarity up, blocking keys are sure to find every link.  Below it they would
 #: rest on so few shingles that common passages join most of a corpus; MinHash keys find nearly all links.
 CERTAIN = 90
+#: Bits of the filter that keeps texts without a possible partner out of the shuffle: 16 MB at most.
+FILTER_BITS = 1 << 27
+
+
+def texts_in_clusters(texts: DataFrame, clusters: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """(node, cluster, data): the text of each node in ``clusters``, (node, root), once.
+
+    One row stands for all copies of a text.  A bitmap of the hashes of these rows is sent to all
+    tasks and drops nearly all other texts where they are read, so only texts that have a possible partner are shuffled.
+    The bitmap never drops a text that is asked for; when very many are, more of the others pass, and the join drops those.
+    """
+    first = texts.groupBy("node").agg(F.min("doc_id").alias("_doc")).withColumnRenamed("node", "_node")
+    chosen = stored(first.join(clusters.withColumnRenamed("node", "_node"), "_node"), "chosen")
+    place = lambda *row: F.pmod(F.xxhash64(*row), F.lit(bits)) + 1
+    marked = chosen.select(place("_node", "_doc").alias("place"))
+    bitmap = marked.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    asked = texts.withColumn("place", place("node", "doc_id")).withColumn("bit", F.bitmap_bit_position("place"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.expr("cast(bit div 8 + 1 as int)"), F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number("place") == F.col("bucket")) & (F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1)
+    asked = asked.join(F.broadcast(bitmap), marked, "left_semi")
+    found = asked.join(chosen, (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+    return found.select("node", F.col("root").alias("cluster"), F.col("text").alias("data")).dropDuplicates(["node"])
 
 
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -41,9 +63,9 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         found = [partition_keys(s, percent) if percent >= CERTAIN else band_keys(s) for s in sets]
         return np.concatenate(found), np.repeat(batch["node"].to_numpy(), [len(x) for x in found])
 
-    filled = texts.where("text is not null").select("node", "text")
-    members = filled.join(shared_key_clusters(filled, keys_of), "node").dropDuplicates(["node"])
-    roots = similar_sets(members.select("node", F.col("root").alias("cluster"), F.col("text").alias("data")), percent, lambda text: shingles(text, width))
+    filled = texts.where("text is not null")
+    members = texts_in_clusters(filled, shared_key_clusters(filled.select("node", "text"), keys_of))
+    roots = similar_sets(members, percent, lambda text: shingles(text, width))
     count = F.arrow_udf(lambda column: pa.array([len(shingles(x.as_py(), width)) for x in column], pa.int64()), "long")
     counted = stored(texts.select("doc_id", "node", count("text").alias("n_shingles")), "counted").join(roots, "node", "left")
     named = stored(counted.select("doc_id", "node", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")), "named")

@@ -17,7 +17,7 @@ from churnkit.llm.components import components
 from churnkit.llm.decontamination import contamination, drop_contaminated
 from churnkit.llm.exact_copies import copies, drop_copies, numbered_rows
 from churnkit.llm.grams import shingles
-from churnkit.llm.ngram_join import drop_similar, ngram_components
+from churnkit.llm.ngram_join import drop_similar, ngram_components, texts_in_clusters
 from churnkit.llm.passages import repeated_passages
 from churnkit.llm.personal_data import Field, find_personal_data, patterned, personal_spans, trained_field
 from churnkit.llm.quality import isotonic, score_quality
@@ -101,6 +101,15 @@ def test_ngram_components_match_all_pairs(docs, texts):
     assert len({g for g in group}) < len(group)
 
 
+def test_texts_in_clusters_survive_a_full_filter(spark):
+    """A filter of few bits lets other texts through to the join, and never drops one that is asked for."""
+    texts = spark.createDataFrame([(k % 90 or None, f"text {k % 120}", k % 120) for k in range(300)], "doc_id long, text string, node long")
+    clusters = spark.createDataFrame([(k, k % 7) for k in range(0, 120, 3)], "node long, root long")
+    for bits in (8, 1 << 16, 1 << 27):
+        found = texts_in_clusters(texts, clusters, bits).collect()
+        assert sorted((r.node, r.cluster, r.data) for r in found) == [(k, k % 7, f"text {k}") for k in range(0, 120, 3)]
+
+
 def test_blocked_product_matches_all_pairs():
     sets = [shingles(" ".join(changed(made_up(s % 9, 60), s, s % 7)), 5) for s in range(80)]
     roots = linked(sets, 80)
