@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.tables import stored
+from churnkit.llm.tables import discard, stored
 
 
 def _stars(edges: DataFrame, upward: bool) -> DataFrame:
@@ -39,4 +39,5 @@ def components(edges: DataFrame) -> DataFrame:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
         before = now
-        edges = stored(_stars(_stars(edges, True), False), "edges")
+        older, edges = edges, stored(_stars(_stars(edges, True), False), "edges")
+        discard(older)

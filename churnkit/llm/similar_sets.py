@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
 from churnkit.llm.grams import BASE, mix
-from churnkit.llm.tables import stored
+from churnkit.llm.tables import discard, stored
 
 #: Gives the blocking keys of a batch of rows, and for each key the node that has it.
 Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -232,6 +232,7 @@ def similar_sets(members: DataFrame, percent: int, set_of: Callable[[bytes | str
     within = placed.where("parts > 1").select("cluster", F.explode(everywhere).alias("i"), F.lit(0).alias("j"), "known", "data")
     joined = components(compared(packed.union(within)))
     if large.isEmpty():
+        discard(members, large)
         return joined
 
     known = members.select("node", "cluster", "size").join(large, "cluster").join(joined, "node", "left")
@@ -247,4 +248,6 @@ def similar_sets(members: DataFrame, percent: int, set_of: Callable[[bytes | str
     spots = known.join(rest, "cluster").select("node", "cluster", "known", block.alias("block"), last.alias("last"))
     across = members.select("node", "data").join(spots, "node").select("*", F.explode(F.sequence(F.lit(0), "last")).alias("other")).where("block <> other")
     across = across.select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "known", "data")
-    return components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(across)))
+    roots = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(across)))
+    discard(members, large, known)
+    return roots

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from churnkit.session import work_dir
 
+#: Folders that ``stored`` has written, by the frame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame as Parquet below the shared work folder and read it back.
@@ -17,4 +21,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(frame.sparkSession, f"llm/{name}-{uuid.uuid4().hex}")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once everything that reads them has been written."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
