@@ -88,7 +88,21 @@ def shard_by_bytes(docs: DataFrame, maps: str, shards: int = 16, slots: int = SL
     """
     records = stored(sized_records(docs, slots), "records")
     start = [slot % shards for slot in range(slots)]
-    shard_of = write_slot_map(docs.sparkSession, maps, 0, rebalanced(start, slot_loads(records, slots), shards))
+    return in_shards(records, write_slot_map(docs.sparkSession, maps, 0, rebalanced(start, slot_loads(records, slots), shards)))
+
+
+def rebalance_slot_map(docs: DataFrame, maps: str, version: int, shards: int) -> DataFrame:
+    """Edit one version of the map for the documents and shards of today, and write the result as the next version.
+
+    Only the records of slots that move change shards; ``in_shards`` places records by the new map.
+    """
+    shard_of = read_slot_map(docs.sparkSession, maps, version)
+    load = slot_loads(sized_records(docs, len(shard_of)), len(shard_of))
+    return write_slot_map(docs.sparkSession, maps, version + 1, rebalanced(shard_of, load, shards))
+
+
+def in_shards(records: DataFrame, shard_of: DataFrame) -> DataFrame:
+    """Stored records with their shard by a version of the map, and their place in it."""
     counts = records.groupBy("virtual_slot").agg(F.count("*").alias("n")).join(shard_of, "virtual_slot")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     begins = counts.select("virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))

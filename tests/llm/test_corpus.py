@@ -21,7 +21,7 @@ from churnkit.llm.ngram_join import drop_similar, ngram_components, texts_in_clu
 from churnkit.llm.passages import repeated_passages
 from churnkit.llm.personal_data import Field, find_personal_data, patterned, personal_spans, trained_field
 from churnkit.llm.quality import isotonic, score_quality
-from churnkit.llm.sharding import read_slot_map, rebalanced, shard_by_bytes
+from churnkit.llm.sharding import in_shards, read_slot_map, rebalance_slot_map, rebalanced, shard_by_bytes, sized_records
 from churnkit.llm.similar_sets import linked, partition_keys, similar_sets
 from churnkit.llm.token_counts import token_counts
 from churnkit.llm.token_files import TokenFile, read_token_files, token_files, write_token_files
@@ -218,7 +218,12 @@ def test_shards_are_even_and_places_have_no_gaps(spark, docs, none):
         places[r.shard].append(r.slot)
     assert max(total) - min(total) < 0.05 * sum(total)
     assert all(sorted(p) == list(range(len(p))) for p in places)
-    assert len(read_slot_map(spark, maps, 0)) == 256
+    old = read_slot_map(spark, maps, 0)
+    more = in_shards(sized_records(docs.where("length(text) < 2000"), 256), rebalance_slot_map(docs.where("length(text) < 2000"), maps, 0, 5)).collect()
+    new = read_slot_map(spark, maps, 1)
+    assert len(old) == len(new) == 256 and read_slot_map(spark, maps, 0) == old and len(more) == len(found)
+    assert {r.shard for r in more} == set(range(5)) and all(r.shard == new[r.virtual_slot] for r in more)
+    assert sum(a != b for a, b in zip(old, new, strict=True)) < 256 / 2
     assert shard_by_bytes(none, maps + "-none").count() == 0
 
 
