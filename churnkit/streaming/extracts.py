@@ -30,7 +30,10 @@ from churnkit.operators.load import as_new_subscribers, insert_if_absent, next_i
 from churnkit.plans.models import score_churn
 from churnkit.sources.schema import RAW_COLUMNS, SUBSCRIBERS_SCHEMA
 from churnkit.sources.tables import read_version
-from churnkit.streaming.parts import read_parts, run_stream
+from churnkit.streaming.parts import merge_parts, read_parts, run_stream
+
+#: Batches after which the inserted accounts are merged into one folder, so that a late batch reads no more folders than an early one.
+MERGE_EVERY = 16
 
 # Landing files carry the raw text cells and where and when each row came from.
 EXTRACT_STREAM_SCHEMA = T.StructType(
@@ -83,19 +86,25 @@ def stream_extracts(
     scores = f"{output_location}/scores"
     base_next_id = next_id(read_version(spark, base_location))
 
+    known_keys = read_version(spark, base_location).select("customer_id").persist()
+    free_id: dict[int, int] = {}  # the first free id of the batch that comes next in this run
+
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        stored = current_table(session, base_location, inserts, below=batch_id)
+        if batch_id % MERGE_EVERY == 0:
+            merge_parts(session, inserts, SUBSCRIBERS_SCHEMA, least=MERGE_EVERY)
         earlier = read_parts(session, inserts, SUBSCRIBERS_SCHEMA, below=batch_id)
-        first_id = max(base_next_id, next_id(earlier))
-        rejects = reject_extract_rows(batch)
-        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        new_rows = insert_if_absent(conform_extract(batch), stored, broadcast_keys_below)
+        first_id = free_id.pop(batch_id, None) or max(base_next_id, next_id(earlier))
+        batch = batch.persist()
+        reject_extract_rows(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        new_rows = insert_if_absent(conform_extract(batch), known_keys.union(earlier.select("customer_id")), broadcast_keys_below)
         accounts = as_new_subscribers(new_rows, None, first_id)
         target = f"{inserts}/batch={batch_id}"
         accounts.write.mode("overwrite").parquet(target)
+        batch.unpersist()
+        written = session.read.schema(SUBSCRIBERS_SCHEMA).parquet(target)
+        free_id[batch_id + 1] = max(first_id, next_id(written))
         if churn_model is not None:
-            written = session.read.schema(SUBSCRIBERS_SCHEMA).parquet(target)
             score_churn(churn_model, written).select(SCORE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
                 f"{scores}/batch={batch_id}"
             )
@@ -106,7 +115,10 @@ def stream_extracts(
         .option("latestFirst", False)
         .parquet(landing)
     )
-    run_stream(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_location}/checkpoint"), stop_after_batches)
+    try:
+        run_stream(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_location}/checkpoint"), stop_after_batches)
+    finally:
+        known_keys.unpersist()
     return current_table(spark, base_location, inserts)
 
 

@@ -13,7 +13,9 @@ from churnkit.operators.conform import conform_extract
 from churnkit.operators.load import append_new_accounts
 from churnkit.plans.loading import adopt_table
 from churnkit.sources.tables import read_table
+from churnkit.streaming import extracts
 from churnkit.streaming.extracts import stream_extracts, stream_quarantine, stream_scores
+from churnkit.streaming.parts import part_paths
 
 COMPARED = ["customer_id", "gender", "senior_citizen", "tenure", "contract", "monthly_charges", "total_charges", "churn"]
 
@@ -59,6 +61,20 @@ def test_restart_neither_loses_nor_repeats(spark, small):
     assert quarantine.count() == extract.count() - conform_extract(extract).count()
 
 
+def test_many_batches_leave_few_folders_to_read(spark, tiny, monkeypatch):
+    monkeypatch.setattr(extracts, "MERGE_EVERY", 2)
+    landing, base, out = (tempfile.mkdtemp(prefix=f"{name}-") for name in ("landing", "base", "stream"))
+    extract, stored = read_table(spark, tiny, "subscriber_extract"), read_table(spark, tiny, "subscribers")
+    parts = extract.withColumn("file_name", F.concat("file_name", F.lit("-"), F.pmod("row_no", F.lit(7)).cast("string")))
+    files = write_landing(spark, landing, parts)
+    assert files >= 7
+    adopt_table(spark, stored, base)
+    table = stream_extracts(spark, landing, base, out, max_files_per_trigger=1)
+    assert len(part_paths(spark, f"{out}/inserts")) <= 4
+    keys = stored.select("customer_id").union(conform_extract(extract).select("customer_id")).distinct()
+    assert table.count() == table.select("id").distinct().count() == keys.count()
+
+
 def test_scored_once_per_inserted_account(spark, small):
     from churnkit.plans.models import fit_churn_model
 
