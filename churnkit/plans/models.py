@@ -25,6 +25,7 @@ from churnkit.operators.ranking import ranges_for, running_totals
 from churnkit.operators.rfm import cluster_partitions, deterministic_order
 from churnkit.operators.sampling import hash_split, split_hash
 from churnkit.session import work_dir
+from churnkit.sources.schema import SUBSCRIBER_COLUMNS
 
 # Boosted-tree settings of both models: trees, learning rate, depth, row and feature sampling, seed.
 GBT_SETTINGS = {
@@ -44,6 +45,10 @@ CHURN_COLS = {
 CLV_COLS = {"features": "clv_features", "label": "clv_target", "prediction": "predicted_clv_value"}
 
 
+#: Rows that one task reads in each pass of a tree fit.
+TREE_ROWS_PER_TASK = 50_000
+
+
 class MissingLabelError(ValueError):
     """The training frame has no label column."""
 
@@ -55,6 +60,19 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
     return hash_split(subscribers, seed=seed)
 
 
+def _training_rows(encoder: SubscriberFeaturesModel, marked: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Features and label of the training rows, dealt evenly to tasks.
+
+    A tree fit reads its rows hundreds of times, so it takes as long as its fullest task.  Place and order follow from the
+    values of a row and the number of rows, not from the files; so the seeded row sampling, and the fit, repeat on equal data.
+    """
+    train = marked.where(~F.col("is_test"))
+    keys = ["customer_id", *(c for c in SUBSCRIBER_COLUMNS if c in train.columns and c != "customer_id")]
+    tasks = max(8, -(-train.count() // TREE_ROWS_PER_TASK))
+    dealt = train.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return encoder.transform(dealt).select(columns["features"], columns["label"])
+
+
 def _probability_of_churn() -> Column:
     """The probability of class 1; a model that was fitted without churners knows no such class and gives 0."""
     return F.coalesce(F.get(vector_to_array(CHURN_COLS["probability"]), F.lit(1)), F.lit(0.0))
@@ -81,8 +99,7 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
     """Fit the churn pipeline; returns the model and the split-marked training frame.
 
     Levels and moments are fitted on all stored rows; the trees on the training
-    rows of the stratified split.  The training rows keep the layout of the
-    scan, so the seeded row sampling, and the fit, repeat on the same input.
+    rows of the stratified split.
     """
     if "churn" not in subscribers.columns:
         raise MissingLabelError("the churn label column 'churn' is absent")
@@ -90,7 +107,7 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
         subscribers
     )
     marked = holdout_frame(subscribers, stratified=True)
-    train = encoder.transform(marked.where(~F.col("is_test"))).persist()
+    train = _training_rows(encoder, marked, CHURN_COLS).persist()
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = (
         GBTClassifier(
@@ -109,7 +126,7 @@ def fit_clv_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineMod
     """Fit the value pipeline on the random split's training rows; target is billing to date."""
     encoder = SubscriberFeatures(kind="clv", outputCol=CLV_COLS["features"], labelCol=CLV_COLS["label"]).fit(subscribers)
     marked = holdout_frame(subscribers, stratified=False)
-    train = encoder.transform(marked.where(~F.col("is_test"))).persist()
+    train = _training_rows(encoder, marked, CLV_COLS).persist()
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = GBTRegressor(
         featuresCol=CLV_COLS["features"], labelCol=CLV_COLS["label"], predictionCol=CLV_COLS["prediction"], **settings

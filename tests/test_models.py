@@ -37,6 +37,23 @@ def clv(subscribers):
     return model, marked, path
 
 
+def test_training_rows_do_not_depend_on_the_files(subscribers):
+    encoder = models.SubscriberFeatures(kind="clv", outputCol="clv_features", labelCol="clv_target").fit(subscribers)
+    placed = []
+    for rows in (subscribers.coalesce(1), subscribers.repartition(5, "tenure")):
+        dealt = models._training_rows(encoder, models.holdout_frame(rows, stratified=False), models.CLV_COLS)
+        placed.append(dealt.withColumn("place", F.monotonically_increasing_id()).collect())
+    assert placed[0] == placed[1]
+
+
+def test_training_rows_are_dealt_evenly(spark, subscribers, monkeypatch):
+    monkeypatch.setattr(models, "TREE_ROWS_PER_TASK", 100)
+    encoder = models.SubscriberFeatures(kind="churn", outputCol="churn_features", labelCol="churn_label_value").fit(subscribers)
+    rows = models._training_rows(encoder, models.holdout_frame(subscribers.coalesce(1), stratified=True), models.CHURN_COLS)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= rows.count() // 100 and max(sizes) < 200
+
+
 def test_churn_holdout_meets_floors(subscribers, churn):
     model, marked, _ = churn
     m = {r["measure"]: r["value"] for r in models.churn_holdout_metrics(model, marked).collect()}
