@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnkit.plans.oracles import ORACLE_SQL
 from churnkit.sources.tables import read_table
-from churnkit.streaming.billing import ACTIVITY_SCHEMA, _summed, billing_activity, stream_billing_activity
+from churnkit.streaming.billing import ACTIVITY_SCHEMA, STATE_STORE, _summed, billing_activity, stream_billing_activity
 from churnkit.streaming.parts import merge_parts, part_paths
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -81,3 +81,11 @@ def test_a_better_copy_moves_an_invoice(spark):
         shutil.copy(f"{folder}/part{k}/{name}", f"{folder}/{k}.parquet")
         found = stream_billing_activity(spark, f"{folder}/*.parquet", out)
         assert [(r.customer_id, str(r.month), r.invoices, r.refunds, "nan" if math.isnan(r.net_amount) else r.net_amount) for r in found.collect()] == expected
+
+
+def test_the_state_need_not_fit_into_memory(spark, landing):
+    out, before = tempfile.mkdtemp(prefix="activity-"), spark.conf.get(STATE_STORE)
+    stream_billing_activity(spark, landing, out, 6)
+    stored = [name for _, _, names in os.walk(f"{out}/checkpoint/state") for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in stored)
+    assert spark.conf.get(STATE_STORE) == before
