@@ -61,16 +61,18 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
 
 
 def _training_rows(encoder: SubscriberFeaturesModel, marked: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Features and label of the training rows, dealt evenly to tasks.
+    """Features and label of the training rows, dealt evenly to tasks and stored.
 
     A tree fit reads its rows hundreds of times, so it takes as long as its fullest task.  Place and order follow from the
     values of a row and the number of rows, not from the files; so the seeded row sampling, and the fit, repeat on equal data.
+    Stored rows have no history: each task of a fit would otherwise receive the plan of all features, hundreds of times over.
     """
+    work_dir(marked.sparkSession)
     train = marked.where(~F.col("is_test"))
     keys = ["customer_id", *(c for c in SUBSCRIBER_COLUMNS if c in train.columns and c != "customer_id")]
     tasks = max(8, -(-train.count() // TREE_ROWS_PER_TASK))
     dealt = train.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return encoder.transform(dealt).select(columns["features"], columns["label"])
+    return encoder.transform(dealt).select(columns["features"], columns["label"]).checkpoint()
 
 
 def _probability_of_churn() -> Column:
@@ -107,7 +109,7 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
         subscribers
     )
     marked = holdout_frame(subscribers, stratified=True)
-    train = _training_rows(encoder, marked, CHURN_COLS).persist()
+    train = _training_rows(encoder, marked, CHURN_COLS)
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = (
         GBTClassifier(
@@ -118,7 +120,6 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
         .setProbabilityCol(CHURN_COLS["probability"])
         .fit(train)
     )
-    train.unpersist()
     return PipelineModel(stages=[encoder, gbt]), marked
 
 
@@ -126,12 +127,11 @@ def fit_clv_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineMod
     """Fit the value pipeline on the random split's training rows; target is billing to date."""
     encoder = SubscriberFeatures(kind="clv", outputCol=CLV_COLS["features"], labelCol=CLV_COLS["label"]).fit(subscribers)
     marked = holdout_frame(subscribers, stratified=False)
-    train = _training_rows(encoder, marked, CLV_COLS).persist()
+    train = _training_rows(encoder, marked, CLV_COLS)
     settings = dict(GBT_SETTINGS, maxIter=trees)
     gbt = GBTRegressor(
         featuresCol=CLV_COLS["features"], labelCol=CLV_COLS["label"], predictionCol=CLV_COLS["prediction"], **settings
     ).fit(train)
-    train.unpersist()
     return PipelineModel(stages=[encoder, gbt]), marked
 
 
@@ -302,11 +302,10 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
     """
     work_dir(subscribers.sparkSession)
     churn_encoder, churn_trees = churn_model.stages
-    data = churn_encoder.transform(holdout_frame(subscribers, stratified=True)).persist()
+    data = churn_encoder.transform(holdout_frame(subscribers, stratified=True)).select(CHURN_COLS["features"], CHURN_COLS["label"], "is_test").checkpoint()
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     fitted = {"boosted_trees": churn_trees} | {name: est.fit(train) for name, est in churn_candidates(trees).items() if name != "boosted_trees"}
     churn_rows = reduce(DataFrame.unionByName, [_labelled_scores(model, test, name) for name, model in fitted.items()]).checkpoint()
-    data.unpersist()
     churn_result = roc_auc(churn_rows).select(
         F.lit("churn").alias("task"), F.col("model_version").alias("model"), F.lit("roc_auc").alias("metric"),
         F.col("roc_auc").alias("value"),
@@ -314,7 +313,7 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
 
     clv_encoder, clv_trees = clv_model.stages
     vmarked = holdout_frame(subscribers, stratified=False)
-    vdata = clv_encoder.transform(vmarked).persist()
+    vdata = clv_encoder.transform(vmarked).select(CLV_COLS["features"], CLV_COLS["label"], "is_test").checkpoint()
     vtrain = vdata.where(~F.col("is_test"))
     vtest = vdata.where(F.col("is_test"))
     fv, lv = CLV_COLS["features"], CLV_COLS["label"]
@@ -338,7 +337,6 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
     for p in value_parts[1:]:
         value_rows = value_rows.unionByName(p)
     value_rows = value_rows.checkpoint()
-    vdata.unpersist()
     clv_result = regression_metrics(value_rows).select(
         F.lit("clv").alias("task"), F.col("model_version").alias("model"), F.lit("r2").alias("metric"),
         F.col("r2").alias("value"),

@@ -124,6 +124,13 @@ def test_missing_label_raises(subscribers):
         models.fit_churn_model(subscribers.drop("churn"), trees=2)
 
 
+def test_tasks_of_a_fit_do_not_receive_the_plan_of_the_features(subscribers, churn):
+    model, marked, _ = churn
+    rows = models._training_rows(model.stages[0], marked, models.CHURN_COLS)
+    assert rows.count() == marked.where(~F.col("is_test")).count()
+    assert "contract" not in rows._jdf.queryExecution().toString()
+
+
 def test_top_importances(churn):
     model, _, _ = churn
     top = models.top_importances(model)
