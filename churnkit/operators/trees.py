@@ -1,0 +1,323 @@
+"""Boosted trees and random forests, grown from histograms.
+
+The values of each feature are put into at most 64 bins once.  A level of a tree is then one pass over small arrays of bins: each
+task adds up weights and targets per node and bin, and only these sums reach the driver, which picks the best split of each node.
+Targets are whole multiples of a small unit, so neither the order of adding nor the number of machines changes a fit.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BINS = 64
+#: Features with two values share a column of bins, one bit each.
+SHARED = 6
+#: Rows that are added up at once.
+BLOCK_ROWS = 65_536
+#: Values are told apart by sign, exponent and the first ten binary digits when bins are chosen.
+DROPPED_BITS = 42
+#: After so many trees, rows are scored from the start again, so that a lost block is never far from its source.
+TREES_IN_A_ROW = 25
+#: Trees of a forest that grow together.
+FOREST_GROUP = 10
+#: More tasks than this add their sums up among themselves first.
+DIRECT_SUMS = 64
+
+
+class Splits(NamedTuple):
+    """Every possible split: ``feature >= threshold`` goes right, as do the marked bins of its column.  The first splits nothing."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    column: np.ndarray
+    right: np.ndarray
+
+
+class Block(NamedTuple):
+    """Rows in columns of bins, with what the next tree learns: ``weights`` has a row per tree that grows."""
+
+    place: tuple[int, int]
+    bins: np.ndarray
+    label: np.ndarray
+    score: np.ndarray
+    weights: np.ndarray | None = None
+    target: np.ndarray | None = None
+
+
+class Trees(NamedTuple):
+    """Full binary trees of one depth, node by node from the root: chosen splits, what each gained, and the leaves' means."""
+
+    split: np.ndarray
+    gain: np.ndarray
+    leaf: np.ndarray
+
+
+def _by_feature(vectors: pa.ListArray) -> np.ndarray:
+    return np.ascontiguousarray(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).T)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Values by feature and labels, some batches at a time."""
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        return _by_feature(rows["features"].chunk(0)), rows["label"].to_numpy()
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+            yield joined()
+            held = []
+    if held:
+        yield joined()
+
+
+def _ordered(bits: np.ndarray) -> np.ndarray:
+    """The bits of doubles as integers of the same order, and back."""
+    return bits ^ (bits >> 63 & np.iinfo(np.int64).max)
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for values, _ in _blocks(batches):
+        for feature, column in enumerate(values):
+            keys, rows = np.unique(_ordered((column + 0.0).view(np.int64)) >> DROPPED_BITS, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), feature)), pa.array(keys), pa.array(rows)], ["feature", "key", "rows"])
+
+
+def _thresholds(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where the bins of a feature begin, the first one apart: at each value, or so that bins hold about equally many rows."""
+    begins = keys[1:]
+    if len(keys) > BINS:
+        below = np.cumsum(rows)[:-1]
+        wanted = np.searchsorted(below, rows.sum() * np.arange(1, BINS) / BINS)
+        begins = begins[np.unique(np.minimum(wanted, len(below) - 1))]
+    return _ordered(begins << DROPPED_BITS).view(np.float64)
+
+
+def feature_thresholds(rows: DataFrame, size: int) -> list[np.ndarray]:
+    """The thresholds of each of ``size`` features, from all rows.  How many values are counted is bounded by their precision."""
+    counted = rows.mapInArrow(_count_values, "feature long, key long, rows long").groupBy("feature", "key").agg(F.sum("rows").alias("rows"))
+    found = counted.toArrow().sort_by([("feature", "ascending"), ("key", "ascending")])
+    feature, keys, counts = (found[c].to_numpy() for c in ("feature", "key", "rows"))
+    at = np.searchsorted(feature, np.arange(size + 1))
+    return [_thresholds(keys[a:b], counts[a:b]) for a, b in zip(at[:-1], at[1:])]
+
+
+def _columns(thresholds: list[np.ndarray]) -> list[list[int]]:
+    """The features of each column of bins."""
+    two_valued = [f for f, t in enumerate(thresholds) if len(t) == 1]
+    return [[f] for f, t in enumerate(thresholds) if len(t) > 1] + [two_valued[i : i + SHARED] for i in range(0, len(two_valued), SHARED)] or [[]]
+
+
+def _binned(values: np.ndarray, thresholds: list[np.ndarray]) -> np.ndarray:
+    bins = np.zeros((len(_columns(thresholds)), values.shape[1]), np.uint8)
+    for column, features in zip(bins, _columns(thresholds)):
+        for bit, f in enumerate(features):
+            column |= np.searchsorted(thresholds[f], values[f], side="right").astype(np.uint8) << np.uint8(bit)
+    return bins
+
+
+def possible_splits(thresholds: list[np.ndarray]) -> Splits:
+    bins = np.arange(BINS)
+    splits = [(0, np.inf, 0, bins < 0)]
+    for column, features in enumerate(_columns(thresholds)):
+        for bit, f in enumerate(features):
+            if len(thresholds[f]) == 1:
+                splits.append((f, thresholds[f][0], column, (bins >> bit & 1) == 1))
+            else:
+                splits += [(f, value, column, bins > i) for i, value in enumerate(thresholds[f])]
+    return Splits(*map(np.array, zip(*splits)))
+
+
+def _nodes(bins: np.ndarray, splits: Splits, chosen: np.ndarray, level: int) -> np.ndarray:
+    """Each row's node among those of a level."""
+    size = bins.shape[1]
+    rows, node = np.arange(size), np.zeros(size, np.int64)
+    for above in range(level):
+        here = chosen[2**above - 1 : 2 ** (above + 1) - 1]
+        value = bins.ravel().take((splits.column[here] * size).take(node) + rows)
+        node = 2 * node + splits.right[here].ravel().take(node * BINS + value)
+    return node
+
+
+def _sums(block: Block, splits: Splits, chosen: np.ndarray, level: int) -> np.ndarray:
+    """Weight and weighted target by tree, column, node and bin."""
+    size = 2**level * BINS
+    sums = np.empty((len(chosen), len(block.bins), 2, size))
+    for tree, weights in enumerate(block.weights):
+        node = _nodes(block.bins, splits, chosen[tree], level) * BINS
+        weight, target = weights.astype(np.float64), weights * block.target.astype(np.float64)
+        for column, bins in enumerate(block.bins):
+            at = node + bins
+            sums[tree, column] = np.bincount(at, weight, size), np.bincount(at, target, size)
+    return sums
+
+
+def _grow(blocks: RDD, splits: Splits, depth: int, features: int, share: float, seed: list[int], trees: int = 1) -> Trees:
+    """Grow ``trees`` trees, one for each row of weights; each node may use its own random ``share`` of the features."""
+    random = np.random.default_rng(seed)
+    chosen, gains = np.zeros((trees, 2**depth - 1), np.int64), np.zeros((trees, 2**depth - 1))
+    for level in range(depth):
+        nodes, above = 2**level, chosen[:, : 2**level - 1].copy()
+        sums = blocks.map(lambda block: _sums(block, splits, above, level)).treeReduce(np.add, 1 if blocks.getNumPartitions() <= DIRECT_SUMS else 2)
+        sums = sums.reshape(trees, -1, 2, nodes, BINS)
+        right = np.empty((trees, 2, nodes, len(splits.column)))
+        for column in range(sums.shape[1]):
+            mine = splits.column == column
+            right[..., mine] = sums[:, column] @ splits.right[mine].T.astype(np.float64)
+        total = sums[:, 0].sum(axis=-1, keepdims=True)
+        left = total - right
+        explained = lambda s: s[:, 1] ** 2 / np.maximum(s[:, 0], 1)
+        usable = random.random((trees, nodes, features)).argsort(axis=-1) < np.ceil(share * features)
+        possible = usable[..., splits.feature] & (left[:, 0] > 0) & (right[:, 0] > 0)
+        gain = np.where(possible, explained(left) + explained(right) - explained(total), 0)
+        best = gain.argmax(axis=-1)[..., None]
+        here = slice(nodes - 1, 2 * nodes - 1)
+        chosen[:, here], gains[:, here] = best[..., 0], np.take_along_axis(gain, best, -1)[..., 0]
+        sides = np.stack([np.take_along_axis(s, best[:, None], -1)[..., 0] for s in (left, right)], axis=-1).reshape(trees, 2, 2 * nodes)
+    return Trees(chosen, gains, sides[:, 1] / np.maximum(sides[:, 0], 1))
+
+
+def _prepared(dataset: DataFrame, features: str, label: str) -> tuple[RDD, Splits, int, float]:
+    """Blocks of binned rows, the splits, the number of features, and the unit of targets."""
+    rows = dataset.select(vector_to_array(features).alias("features"), F.col(label).cast("double").alias("label"))
+    size, largest = rows.agg(F.max(F.size("features")), F.max(F.abs("label"))).first()
+    if size is None:
+        raise ValueError("there are no rows to learn from")
+    thresholds = feature_thresholds(rows, size)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values, labels in _blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([_binned(values, thresholds).tobytes()]), pa.array([labels.tobytes()])], ["bins", "label"])
+
+    def unpack(partition: int, packed: Iterator) -> Iterator[Block]:
+        for i, row in enumerate(packed):
+            labels = np.frombuffer(row.label)
+            yield Block((partition, i), np.frombuffer(row.bins, np.uint8).reshape(-1, len(labels)), labels, np.zeros(len(labels)))
+
+    blocks = rows.mapInArrow(pack, "bins binary, label binary").rdd.mapPartitionsWithIndex(unpack)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), possible_splits(thresholds), size, 2.0 ** (np.ceil(np.log2(max(largest, 1.0))) - 26)
+
+
+def fit_boosted_trees(
+    dataset: DataFrame, features: str, label: str, output: str, classes: bool, trees: int = 100, rate: float = 0.1, depth: int = 5,
+    sample: float = 0.8, share: float = 0.8, seed: int = 42,
+) -> TreesModel:
+    """Gradient boosting on log loss for two ``classes``, else on squared error.
+
+    Each tree learns from a random ``sample`` of the rows, and each node from a random ``share`` of the features.
+    """
+    source, splits, size, unit = _prepared(dataset, features, label)
+    grown: list[Trees] = []
+    blocks = source
+    for number in range(trees):
+        afresh = number % TREES_IN_A_ROW == 0
+        new = grown[:] if afresh else grown[-1:]
+
+        def advance(block: Block, number: int = number, new: list[Trees] = new) -> Block:
+            score = block.score
+            for tree in new:
+                score = score + tree.leaf[0][_nodes(block.bins, splits, tree.split[0], depth)]
+            wanted = 2 * block.label - 1 if classes else block.label
+            slope = wanted if number == 0 else 4 * wanted / (1 + np.exp(2 * wanted * score)) if classes else 2 * (wanted - score)
+            drawn = np.random.default_rng([seed, number, *block.place]).random(len(score)) < sample
+            return block._replace(score=score, weights=drawn[None].astype(np.uint8), target=np.rint(slope / unit).astype(np.int32))
+
+        before, blocks = blocks, (source if afresh else blocks).map(advance).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        tree = _grow(blocks, splits, depth, size, share, [seed, number])
+        grown.append(tree._replace(leaf=tree.leaf * unit * (rate if number else 1)))
+        if before is not source:
+            before.unpersist()
+    blocks.unpersist()
+    source.unpersist()
+    return _model(grown, splits, size, features, output, "log_odds" if classes else "value")
+
+
+def fit_forest(
+    dataset: DataFrame, features: str, label: str, output: str, classes: bool, trees: int = 100, depth: int = 5, seed: int = 42
+) -> TreesModel:
+    """The mean of trees that each learn from rows drawn with replacement.
+
+    A node may use as many features as the square root of their number for two ``classes``, else a third of them.
+    """
+    source, splits, size, unit = _prepared(dataset, features, label)
+    grown = []
+    for first in range(0, trees, FOREST_GROUP):
+        numbers = range(first, min(first + FOREST_GROUP, trees))
+
+        def draw(block: Block, numbers: range = numbers) -> Block:
+            drawn = [np.random.default_rng([seed, number, *block.place]).poisson(1, len(block.label)) for number in numbers]
+            return block._replace(weights=np.array(drawn, np.uint8), target=np.rint(block.label / unit).astype(np.int32))
+
+        blocks = source.map(draw).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        some = _grow(blocks, splits, depth, size, size**-0.5 if classes else 1 / 3, [seed, first], len(numbers))
+        grown.append(some._replace(leaf=some.leaf * unit / trees))
+        blocks.unpersist()
+    source.unpersist()
+    return _model(grown, splits, size, features, output, "probability" if classes else "value")
+
+
+def _model(grown: list[Trees], splits: Splits, size: int, features: str, output: str, kind: str) -> TreesModel:
+    split, gain, leaf = (np.concatenate(part) for part in zip(*grown))
+    gained = np.bincount(splits.feature[split].ravel(), gain.ravel(), size)
+    fitted = {"feature": splits.feature[split], "threshold": splits.threshold[split], "leaf": leaf, "importance": gained / (gained.sum() or 1)}
+    return TreesModel(features, output, kind, json.dumps({name: values.tolist() for name, values in fitted.items()}))
+
+
+def _scorer(feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    def score(vectors: pa.Array) -> pa.Array:
+        total = np.zeros(len(vectors))
+        if len(vectors):
+            values, rows = _by_feature(vectors).ravel(), np.arange(len(vectors))
+            for features, thresholds, leaves in zip(feature * len(vectors), threshold, leaf):
+                node = np.zeros(len(vectors), np.int64)
+                while node[0] < len(features):  # all rows are on one level
+                    node = 2 * node + 1 + (values[features[node] + rows] >= thresholds[node])
+                total += leaves[node - len(features)]
+        return pa.array(total)
+
+    return score
+
+
+class TreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees.  ``outputCol`` is the sum of their leaves, or for classes a vector with the probabilities of 0 and 1."""
+
+    featuresCol = Param(Params._dummy(), "featuresCol", "feature vector column", typeConverter=TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "column of predictions", typeConverter=TypeConverters.toString)
+    kind = Param(Params._dummy(), "kind", "what the leaves add up to: 'value', 'probability' or 'log_odds' (half of them)", typeConverter=TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "features, thresholds, leaves and importances (JSON)", typeConverter=TypeConverters.toString)
+
+    def __init__(self, featuresCol: str = "features", outputCol: str = "prediction", kind: str = "value", trees: str = "{}"):
+        super().__init__()
+        self._set(featuresCol=featuresCol, outputCol=outputCol, kind=kind, trees=trees)
+
+    def _fitted(self, name: str) -> np.ndarray:
+        return np.array(json.loads(self.getOrDefault(self.trees))[name])
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each feature's share of what all splits explain."""
+        return DenseVector(self._fitted("importance"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        score = F.arrow_udf(_scorer(*map(self._fitted, ("feature", "threshold", "leaf"))), "double")
+        value, kind = score(vector_to_array(self.getOrDefault(self.featuresCol))), self.getOrDefault(self.kind)
+        if kind == "value":
+            return dataset.withColumn(self.getOrDefault(self.outputCol), value)
+        chance = 1 / (1 + F.exp(-2 * value)) if kind == "log_odds" else F.least(value, F.lit(1.0))
+        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(F.array(1 - chance, chance)))

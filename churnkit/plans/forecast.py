@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from churnkit.functions.features import wall_clock
 from churnkit.operators.metrics import regression_metrics
 from churnkit.operators.rfm import cluster_partitions, deterministic_order
 from churnkit.operators.sampling import hash_split
-from churnkit.plans.models import GBT_SETTINGS
+from churnkit.operators.trees import fit_boosted_trees
+from churnkit.plans.models import BOOSTING
 from churnkit.session import work_dir
 
 HORIZON_MONTHS = 12
@@ -76,8 +76,7 @@ def fit_forecast(invoices: DataFrame, as_of: dt.datetime, trees: int = 100) -> t
     train = deterministic_order(train, "customer_id", cluster_partitions(train.count()))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="history")
     rows = assembler.transform(train).select("history", "label").persist()
-    settings = dict(GBT_SETTINGS, maxIter=trees)
-    model = GBTRegressor(featuresCol="history", labelCol="label", predictionCol="predicted_amount", **settings).fit(rows)
+    model = fit_boosted_trees(rows, "history", "label", "predicted_amount", classes=False, trees=trees, **BOOSTING)
     rows.unpersist()
     return PipelineModel(stages=[assembler, model]), marked
 

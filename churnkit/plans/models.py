@@ -1,6 +1,6 @@
 """Churn and value models: training jobs, saved artifacts, scoring and comparison.
 
-A model artifact is one MLlib ``PipelineModel`` folder holding the fitted
+A model artifact is one ``PipelineModel`` folder holding the fitted
 feature encoder (levels and moments) and the trees, so scoring needs nothing
 else and never refits.  Scoring is a projection over the input: one stage, no
 shuffle, and one account scores the same alone as in a batch.
@@ -8,12 +8,13 @@ shuffle, and one account scores the same alone as in a batch.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,20 +23,13 @@ from churnkit.functions.features import churn_label, churn_prediction, missing_a
 from churnkit.operators.encoders import SubscriberFeatures, SubscriberFeaturesModel
 from churnkit.operators.metrics import classification_report, regression_metrics, roc_auc
 from churnkit.operators.ranking import ranges_for, running_totals
-from churnkit.operators.rfm import cluster_partitions, deterministic_order
 from churnkit.operators.sampling import hash_split, split_hash
+from churnkit.operators.trees import fit_boosted_trees, fit_forest
 from churnkit.session import work_dir
 from churnkit.sources.schema import SUBSCRIBER_COLUMNS
 
-# Boosted-tree settings of both models: trees, learning rate, depth, row and feature sampling, seed.
-GBT_SETTINGS = {
-    "maxIter": 100,
-    "stepSize": 0.1,
-    "maxDepth": 5,
-    "subsamplingRate": 0.8,
-    "featureSubsetStrategy": "0.8",
-    "seed": 42,
-}
+# Boosted-tree settings of all models: learning rate, depth, row and feature sampling, seed.
+BOOSTING = {"rate": 0.1, "depth": 5, "sample": 0.8, "share": 0.8, "seed": 42}
 
 # Column names each model writes, kept apart so both can score one frame.
 CHURN_COLS = {
@@ -46,7 +40,7 @@ CLV_COLS = {"features": "clv_features", "label": "clv_target", "prediction": "pr
 
 
 #: Rows that one task reads in each pass of a tree fit.
-TREE_ROWS_PER_TASK = 50_000
+TREE_ROWS_PER_TASK = 200_000
 
 
 class MissingLabelError(ValueError):
@@ -61,18 +55,22 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
 
 
 def _training_rows(encoder: SubscriberFeaturesModel, marked: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Features and label of the training rows, dealt evenly to tasks and stored.
+    """Features and label of the training rows, dealt evenly to tasks and stored."""
+    return _dealt(encoder, marked.where(~F.col("is_test")), columns)
+
+
+def _dealt(encoder: SubscriberFeaturesModel, rows: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
+    """Features, label and the columns to ``keep``, dealt evenly to tasks and stored.
 
     A tree fit reads its rows hundreds of times, so it takes as long as its fullest task.  Place and order follow from the
     values of a row and the number of rows, not from the files; so the seeded row sampling, and the fit, repeat on equal data.
     Stored rows have no history: each task of a fit would otherwise receive the plan of all features, hundreds of times over.
     """
-    work_dir(marked.sparkSession)
-    train = marked.where(~F.col("is_test"))
-    keys = ["customer_id", *(c for c in SUBSCRIBER_COLUMNS if c in train.columns and c != "customer_id")]
-    tasks = max(8, -(-train.count() // TREE_ROWS_PER_TASK))
-    dealt = train.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return encoder.transform(dealt).select(columns["features"], columns["label"]).checkpoint()
+    work_dir(rows.sparkSession)
+    keys = ["customer_id", *(c for c in SUBSCRIBER_COLUMNS if c in rows.columns and c != "customer_id")]
+    tasks = max(1, -(-rows.count() // TREE_ROWS_PER_TASK))
+    dealt = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return encoder.transform(dealt).select(*keep, columns["features"], columns["label"]).checkpoint()
 
 
 def _probability_of_churn() -> Column:
@@ -110,16 +108,7 @@ def fit_churn_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineM
     )
     marked = holdout_frame(subscribers, stratified=True)
     train = _training_rows(encoder, marked, CHURN_COLS)
-    settings = dict(GBT_SETTINGS, maxIter=trees)
-    gbt = (
-        GBTClassifier(
-            featuresCol=CHURN_COLS["features"], labelCol=CHURN_COLS["label"],
-            predictionCol=CHURN_COLS["prediction"], **settings,
-        )
-        .setRawPredictionCol(CHURN_COLS["raw"])
-        .setProbabilityCol(CHURN_COLS["probability"])
-        .fit(train)
-    )
+    gbt = churn_candidates(trees)["boosted_trees"](train)
     return PipelineModel(stages=[encoder, gbt]), marked
 
 
@@ -128,10 +117,7 @@ def fit_clv_model(subscribers: DataFrame, trees: int = 100) -> tuple[PipelineMod
     encoder = SubscriberFeatures(kind="clv", outputCol=CLV_COLS["features"], labelCol=CLV_COLS["label"]).fit(subscribers)
     marked = holdout_frame(subscribers, stratified=False)
     train = _training_rows(encoder, marked, CLV_COLS)
-    settings = dict(GBT_SETTINGS, maxIter=trees)
-    gbt = GBTRegressor(
-        featuresCol=CLV_COLS["features"], labelCol=CLV_COLS["label"], predictionCol=CLV_COLS["prediction"], **settings
-    ).fit(train)
+    gbt = fit_boosted_trees(train, CLV_COLS["features"], CLV_COLS["label"], CLV_COLS["prediction"], classes=False, trees=trees, **BOOSTING)
     return PipelineModel(stages=[encoder, gbt]), marked
 
 
@@ -227,16 +213,15 @@ def top_importances(model: PipelineModel, n: int = 15) -> list[tuple[str, float,
     return [(name, float(value), i + 1) for i, (name, value) in enumerate(ascending)]
 
 
-def churn_candidates(trees: int = 100) -> dict[str, Estimator]:
-    """The kinds of churn model to choose from, in order of their names."""
+def churn_candidates(trees: int = 100) -> dict[str, Callable[[DataFrame], Model]]:
+    """The kinds of churn model to choose from, in order of their names: each fits a model to rows."""
     columns = {"featuresCol": CHURN_COLS["features"], "labelCol": CHURN_COLS["label"], "predictionCol": CHURN_COLS["prediction"],
                "probabilityCol": CHURN_COLS["probability"], "rawPredictionCol": CHURN_COLS["raw"]}
-    boosted = GBTClassifier(featuresCol=columns["featuresCol"], labelCol=columns["labelCol"], predictionCol=columns["predictionCol"],
-                            **dict(GBT_SETTINGS, maxIter=trees))
+    by_trees = {"features": CHURN_COLS["features"], "label": CHURN_COLS["label"], "output": CHURN_COLS["probability"], "classes": True, "trees": trees}
     return {
-        "boosted_trees": boosted.setRawPredictionCol(CHURN_COLS["raw"]).setProbabilityCol(CHURN_COLS["probability"]),
-        "linear": LogisticRegression(maxIter=100, **columns),
-        "random_forest": RandomForestClassifier(numTrees=trees, maxDepth=5, seed=42, **columns),
+        "boosted_trees": partial(fit_boosted_trees, **by_trees, **BOOSTING),
+        "linear": LogisticRegression(maxIter=100, **columns).fit,
+        "random_forest": partial(fit_forest, **by_trees, depth=5, seed=42),
     }
 
 
@@ -269,15 +254,13 @@ def select_churn_model(subscribers: DataFrame, folds: int = 3, trees: int = 100)
     spark = subscribers.sparkSession
     work_dir(spark)
     encoder = SubscriberFeatures(kind="churn", outputCol=CHURN_COLS["features"], labelCol=CHURN_COLS["label"]).fit(subscribers)
-    features, label = CHURN_COLS["features"], CHURN_COLS["label"]
-    rows = encoder.transform(deterministic_order(with_folds(subscribers, folds), "customer_id", cluster_partitions(subscribers.count())))
-    rows = rows.select("fold", features, label).checkpoint()
+    rows = _dealt(encoder, with_folds(subscribers, folds), CHURN_COLS, "fold")
     candidates = churn_candidates(trees)
     measured = []
     for fold in range(folds):
         others, held = rows.where(F.col("fold") != fold).persist(), rows.where(F.col("fold") == fold)
         for name, candidate in candidates.items():
-            scores = _labelled_scores(candidate.fit(others), held, name)
+            scores = _labelled_scores(candidate(others), held, name)
             measured.append(roc_auc(scores).select(F.lit(name).alias("model"), F.lit(fold).alias("fold"), "positives", "negatives", "roc_auc").checkpoint())
         others.unpersist()
     every = spark.range(folds).select(F.explode(F.array(*map(F.lit, candidates))).alias("model"), F.col("id").cast("int").alias("fold"))
@@ -291,7 +274,7 @@ def select_churn_model(subscribers: DataFrame, folds: int = 3, trees: int = 100)
     ranks = means.select("model", F.rank().over(better).alias("rank"), (F.row_number().over(Window.orderBy(F.col("mean_roc_auc").desc_nulls_last(), "model")) == 1).alias("selected"))
     report = report.join(F.broadcast(ranks), "model").checkpoint()
     best = report.where("selected").first()["model"]
-    return PipelineModel(stages=[encoder, candidates[best].fit(rows)]), report
+    return PipelineModel(stages=[encoder, candidates[best](rows)]), report
 
 
 def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model: PipelineModel, trees: int = 100) -> DataFrame:
@@ -302,9 +285,9 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
     """
     work_dir(subscribers.sparkSession)
     churn_encoder, churn_trees = churn_model.stages
-    data = churn_encoder.transform(holdout_frame(subscribers, stratified=True)).select(CHURN_COLS["features"], CHURN_COLS["label"], "is_test").checkpoint()
+    data = _dealt(churn_encoder, holdout_frame(subscribers, stratified=True), CHURN_COLS, "is_test")
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    fitted = {"boosted_trees": churn_trees} | {name: est.fit(train) for name, est in churn_candidates(trees).items() if name != "boosted_trees"}
+    fitted = {"boosted_trees": churn_trees} | {name: fit(train) for name, fit in churn_candidates(trees).items() if name != "boosted_trees"}
     churn_rows = reduce(DataFrame.unionByName, [_labelled_scores(model, test, name) for name, model in fitted.items()]).checkpoint()
     churn_result = roc_auc(churn_rows).select(
         F.lit("churn").alias("task"), F.col("model_version").alias("model"), F.lit("roc_auc").alias("metric"),
@@ -312,8 +295,7 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
     )
 
     clv_encoder, clv_trees = clv_model.stages
-    vmarked = holdout_frame(subscribers, stratified=False)
-    vdata = clv_encoder.transform(vmarked).select(CLV_COLS["features"], CLV_COLS["label"], "is_test").checkpoint()
+    vdata = _dealt(clv_encoder, holdout_frame(subscribers, stratified=False), CLV_COLS, "is_test")
     vtrain = vdata.where(~F.col("is_test"))
     vtest = vdata.where(F.col("is_test"))
     fv, lv = CLV_COLS["features"], CLV_COLS["label"]
@@ -323,13 +305,12 @@ def compare_models(subscribers: DataFrame, churn_model: PipelineModel, clv_model
             F.col(lv).alias("actual"),
         )
     ]
-    for name, est in {
-        "random_forest": RandomForestRegressor(featuresCol=fv, labelCol=lv, numTrees=trees, maxDepth=5, seed=42, predictionCol="_y"),
-        "linear": LinearRegression(featuresCol=fv, labelCol=lv, predictionCol="_y"),
+    for name, model in {
+        "random_forest": fit_forest(vtrain, fv, lv, "_y", classes=False, trees=trees, depth=5, seed=42),
+        "linear": LinearRegression(featuresCol=fv, labelCol=lv, predictionCol="_y").fit(vtrain),
     }.items():
-        fitted = est.fit(vtrain)
         value_parts.append(
-            fitted.transform(vtest).select(
+            model.transform(vtest).select(
                 F.lit(name).alias("model_version"), F.col("_y").alias("predicted"), F.col(lv).alias("actual")
             )
         )

@@ -1,0 +1,69 @@
+"""Boosted trees and forests: splits against every possible one, sums that don't grow with the rows, and fits that repeat."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+
+from churnkit.operators import trees
+
+
+def frame(spark, values: np.ndarray, label: np.ndarray, tasks: int = 3):
+    rows = spark.createDataFrame([(v.tolist(), float(y)) for v, y in zip(values, label)], "v array<double>, label double")
+    return rows.coalesce(tasks).select(array_to_vector("v").alias("features"), "label")
+
+
+@pytest.fixture(scope="module")
+def table():
+    random = np.random.default_rng(1)
+    numbers = np.column_stack([random.normal(size=2000), random.integers(-3, 4, 2000), np.full(2000, 5.0)])
+    flags = random.random((2000, 8)) < 0.4
+    values = np.column_stack([numbers, flags])
+    return values, 3.0 * (values[:, 1] >= 1) + values[:, 9] * (values[:, 0] > 0)
+
+
+def test_one_split_is_the_best_of_all(spark, table):
+    values, label = table
+    model = trees.fit_boosted_trees(frame(spark, values, label), "features", "label", "y", classes=False, trees=1, depth=1, sample=1.0, share=1.0)
+    best = min((((label[r] - label[r].mean()) ** 2).sum() + ((label[~r] - label[~r].mean()) ** 2).sum(), f)
+               for f in range(values.shape[1]) for t in np.unique(values[:, f])[1:] for r in [values[:, f] >= t])
+    assert best[1] == 1 and model.featureImportances[1] == 1
+    found = np.array([r.y for r in model.transform(frame(spark, values, label)).collect()])
+    right = values[:, 1] >= 1
+    assert np.allclose(found, np.where(right, label[right].mean(), label[~right].mean()), atol=1e-5)
+
+
+def test_boosting_and_forests_learn_and_repeat(spark, table):
+    values, label = table
+    for fit in (trees.fit_boosted_trees, trees.fit_forest):
+        fitted = [fit(frame(spark, values, label), "features", "label", "y", classes=False, trees=12, depth=3) for _ in range(2)]
+        assert fitted[0].getOrDefault("trees") == fitted[1].getOrDefault("trees")
+        found = np.array([r.y for r in fitted[0].transform(frame(spark, values, label)).collect()])
+        assert np.corrcoef(found, label)[0, 1] > 0.9
+        chances = fit(frame(spark, values, label > 2), "features", "label", "p", classes=True, trees=12, depth=3).transform(frame(spark, values, label > 2))
+        chance = np.array([r.p.toArray() for r in chances.collect()])
+        assert np.allclose(chance.sum(axis=1), 1) and ((chance >= 0) & (chance <= 1)).all()
+        assert chance[label > 2, 1].mean() > chance[label <= 2, 1].mean() + 0.2
+
+
+def test_what_a_pass_returns_does_not_grow_with_the_rows(table):
+    values, label = np.tile(table[0], (40, 1)), np.tile(table[1], 40)
+    keys = [np.unique(trees._ordered((column + 0.0).view(np.int64)) >> trees.DROPPED_BITS, return_counts=True) for column in values.T]
+    thresholds = [trees._thresholds(*k) for k in keys]
+    assert [len(t) for t in thresholds] == [63, 6, 0, *[1] * 8]
+    splits, none = trees.possible_splits(thresholds), np.zeros((1, 0), np.int64)
+    sums = []
+    for rows in (100, len(label)):
+        bins = trees._binned(values[:rows].T, thresholds)
+        block = trees.Block((0, 0), bins, label[:rows], label[:rows], np.ones((1, rows), np.uint8), label[:rows])
+        sums.append(trees._sums(block, splits, none, 0))
+        assert np.allclose(sums[-1][0, :, 0].sum(axis=1), rows) and np.allclose(sums[-1][0, :, 1].sum(axis=1), label[:rows].sum())
+    assert sums[0].nbytes == sums[1].nbytes < 10_000
+
+
+def test_rows_are_scored_afresh_without_changing_the_fit(spark, table, monkeypatch):
+    fit = lambda: trees.fit_boosted_trees(frame(spark, *table), "features", "label", "y", classes=False, trees=5, depth=2).getOrDefault("trees")
+    before = fit()
+    monkeypatch.setattr(trees, "TREES_IN_A_ROW", 2)
+    assert fit() == before
