@@ -45,8 +45,9 @@ CHURN_COLS = {
 CLV_COLS = {"features": "clv_features", "label": "clv_target", "prediction": "predicted_clv_value"}
 
 
-#: Rows that one task reads in each pass of a tree fit.
-TREE_ROWS_PER_TASK = 50_000
+#: Rows that one task reads in each pass of a tree fit.  A fit of 100 trees has about a thousand passes, so that the fixed time of
+#: a task soon outweighs its reading.
+TREE_ROWS_PER_TASK = 400_000
 
 
 class MissingLabelError(ValueError):
@@ -60,6 +61,11 @@ def holdout_frame(subscribers: DataFrame, stratified: bool, seed: int = 42) -> D
     return hash_split(subscribers, seed=seed)
 
 
+def tree_tasks(rows: int) -> int:
+    """Tasks of each pass of a tree fit, from the number of rows alone."""
+    return max(8, -(-rows // TREE_ROWS_PER_TASK))
+
+
 def _training_rows(encoder: SubscriberFeaturesModel, marked: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Features and label of the training rows, dealt evenly to tasks and stored.
 
@@ -70,8 +76,7 @@ def _training_rows(encoder: SubscriberFeaturesModel, marked: DataFrame, columns:
     work_dir(marked.sparkSession)
     train = marked.where(~F.col("is_test"))
     keys = ["customer_id", *(c for c in SUBSCRIBER_COLUMNS if c in train.columns and c != "customer_id")]
-    tasks = max(8, -(-train.count() // TREE_ROWS_PER_TASK))
-    dealt = train.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    dealt = train.repartition(tree_tasks(train.count()), *keys).sortWithinPartitions(*keys)
     return encoder.transform(dealt).select(columns["features"], columns["label"]).checkpoint()
 
 

@@ -54,6 +54,10 @@ def test_training_rows_are_dealt_evenly(spark, subscribers, monkeypatch):
     assert len(sizes) >= rows.count() // 100 and max(sizes) < 200
 
 
+def test_passes_over_few_million_rows_have_few_tasks():
+    assert [models.tree_tasks(rows) for rows in (0, 16_000, 1_600_000, 9_600_000)] == [8, 8, 8, 24]
+
+
 def test_churn_holdout_meets_floors(subscribers, churn):
     model, marked, _ = churn
     m = {r["measure"]: r["value"] for r in models.churn_holdout_metrics(model, marked).collect()}
